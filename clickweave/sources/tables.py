@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,16 +44,21 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def workspace_root(spark: SparkSession) -> str:
     """Shared folder for written tables: the session's ``spark.checkpoint.dir``.
 
-    On a cluster this must be storage every executor and the driver see, so
-    the job never falls back to a machine-local temporary folder.
+    On a cluster this must be storage that every executor and the driver
+    see, so the job refuses to run without it rather than fall back to a
+    machine-local folder. Only a local-mode session with no setting gets a
+    fresh scratch folder, which is then recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder for job outputs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder for job outputs"
+            )
+        root = os.path.join(tempfile.mkdtemp(prefix="clickweave-"), "work")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
