@@ -63,8 +63,13 @@ class SlicedSessions:
 
 
 def slice_sessions(events: DataFrame, scope_cols, gap: int,
-                   slice_seconds: int = DEFAULT.slice_seconds) -> SlicedSessions:
-    """Steps 1 to 3 of the module docstring, over deduplicated events."""
+                   slice_seconds: int = DEFAULT.slice_seconds,
+                   counts: dict | None = None) -> SlicedSessions:
+    """Steps 1 to 3 of the module docstring, over deduplicated events.
+
+    ``counts`` maps a name to a Boolean event predicate; each piece then
+    carries how many of its events match, so sessions can sum it.
+    """
     scope_cols = tuple(scope_cols)
     in_slice = Window.partitionBy(*scope_cols, "_slice").orderBy(
         F.col("timestamp").asc(), *_tiebreak(scope_cols)
@@ -85,6 +90,7 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
         F.min("timestamp").alias("_p_start"),
         F.max("timestamp").alias("_p_end"),
         F.count(F.lit(1)).alias("_p_events"),
+        *[F.count_if(pred).alias(name) for name, pred in (counts or {}).items()],
     )
     in_scope = Window.partitionBy(*scope_cols).orderBy("_slice", "_piece")
     prev_end = F.lag("_p_end").over(in_scope)
@@ -104,14 +110,16 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
 
 
 def session_summary(events: DataFrame, scope_cols, gap: int,
-                    slice_seconds: int = DEFAULT.slice_seconds) -> DataFrame:
+                    slice_seconds: int = DEFAULT.slice_seconds,
+                    counts: dict | None = None) -> DataFrame:
     """One row per session: first and last timestamp, events and duration.
 
     Columns: scope columns, ``session_seq`` (from 1 in time order within the
     scope), ``session_start``, ``session_end``, ``behavior_num``,
-    ``session_duration``.
+    ``session_duration``, plus one count per entry of ``counts``.
     """
-    sliced = slice_sessions(events, scope_cols, gap, slice_seconds)
+    counts = counts or {}
+    sliced = slice_sessions(events, scope_cols, gap, slice_seconds, counts)
     scope_cols = sliced.scope
     return (
         sliced.pieces.groupBy(*scope_cols, "session_seq")
@@ -119,6 +127,7 @@ def session_summary(events: DataFrame, scope_cols, gap: int,
             F.min("_p_start").alias("session_start"),
             F.max("_p_end").alias("session_end"),
             F.sum("_p_events").alias("behavior_num"),
+            *[F.sum(name).alias(name) for name in counts],
         )
         .select(
             *scope_cols,
@@ -127,10 +136,24 @@ def session_summary(events: DataFrame, scope_cols, gap: int,
             "session_end",
             F.col("behavior_num").cast("long").alias("behavior_num"),
             (F.col("session_end") - F.col("session_start")).alias("session_duration"),
+            *[F.col(name).cast("long").alias(name) for name in counts],
         )
     )
 
 
+def assign_sessions(events: DataFrame, scope_cols, gap: int,
+                    slice_seconds: int = DEFAULT.slice_seconds) -> DataFrame:
+    """Each event with the ``session_seq`` of its session within its scope."""
+    sliced = slice_sessions(events, scope_cols, gap, slice_seconds)
+    scope_cols = list(sliced.scope)
+    heads = sliced.pieces.where(F.col("_piece") == 1).select(
+        *scope_cols, "_slice", F.col("session_seq").alias("_head_seq")
+    )
+    return sliced.events.join(heads, scope_cols + ["_slice"]).select(
+        *events.columns, (F.col("_head_seq") + F.col("_piece") - 1).alias("session_seq")
+    )
+
+
 def sessionize(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per-user sessions with ``timediff``, ``is_new_session`` and a global id.
 
