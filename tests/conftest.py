@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
