@@ -33,6 +33,7 @@ from clickweave.config import DEFAULT, JobConfig
 from clickweave.functions.expressions import slice_start
 from clickweave.operators.prefix import exclusive_prefix_sum
 from clickweave.schema import EVENT_COLUMNS, SESSIONIZED_COLUMNS
+from clickweave.sources.tables import workspace_root
 
 USER_SCOPE = ("user_id",)
 BEHAVIOR_SCOPE = ("user_id", "behavior_type")
@@ -64,11 +65,17 @@ class SlicedSessions:
 
 def slice_sessions(events: DataFrame, scope_cols, gap: int,
                    slice_seconds: int = DEFAULT.slice_seconds,
-                   counts: dict | None = None) -> SlicedSessions:
+                   counts: dict | None = None, materialize: bool = False) -> SlicedSessions:
     """Steps 1 to 3 of the module docstring, over deduplicated events.
 
     ``counts`` maps a name to a Boolean event predicate; each piece then
     carries how many of its events match, so sessions can sum it.
+
+    With ``materialize`` the sliced events and the pieces are checkpointed
+    (reliably, under ``spark.checkpoint.dir``) for callers that use them in
+    several branches: the event shuffle and window then run once, and the
+    checkpoint keeps the (scope, slice) hash partitioning, so aggregating
+    pieces and joining back to events need no second shuffle of events.
     """
     scope_cols = tuple(scope_cols)
     in_slice = Window.partitionBy(*scope_cols, "_slice").orderBy(
@@ -86,6 +93,8 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
             ).over(running),
         )
     )
+    if materialize:
+        marked = marked.checkpoint(eager=True)
     pieces = marked.groupBy(*scope_cols, "_slice", "_piece").agg(
         F.min("timestamp").alias("_p_start"),
         F.max("timestamp").alias("_p_end"),
@@ -106,6 +115,8 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
             ),
         )
     )
+    if materialize:
+        pieces = pieces.checkpoint(eager=True)
     return SlicedSessions(marked, pieces, scope_cols)
 
 
@@ -144,7 +155,8 @@ def session_summary(events: DataFrame, scope_cols, gap: int,
 def assign_sessions(events: DataFrame, scope_cols, gap: int,
                     slice_seconds: int = DEFAULT.slice_seconds) -> DataFrame:
     """Each event with the ``session_seq`` of its session within its scope."""
-    sliced = slice_sessions(events, scope_cols, gap, slice_seconds)
+    workspace_root(events.sparkSession)
+    sliced = slice_sessions(events, scope_cols, gap, slice_seconds, materialize=True)
     scope_cols = list(sliced.scope)
     heads = sliced.pieces.where(F.col("_piece") == 1).select(
         *scope_cols, "_slice", F.col("session_seq").alias("_head_seq")
@@ -164,7 +176,8 @@ def sessionize(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     prefix sum) plus the user's own session number.
     """
     gap = cfg.gap_seconds
-    sliced = slice_sessions(dedup, USER_SCOPE, gap, cfg.slice_seconds)
+    workspace_root(dedup.sparkSession)
+    sliced = slice_sessions(dedup, USER_SCOPE, gap, cfg.slice_seconds, materialize=True)
     pieces = sliced.pieces
 
     per_user = pieces.groupBy("user_id").agg(F.max("session_seq").alias("_sessions"))

@@ -59,6 +59,8 @@ def workspace_root(spark: SparkSession) -> str:
             )
         root = os.path.join(tempfile.mkdtemp(prefix="clickweave-"), "work")
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
     return root
 
 
