@@ -104,3 +104,26 @@ def test_sink_stats_counts_data_bytes(spark):
     row = sinks.sink_stats(spark, folder, 100).first()
     assert row.row_count == 100 and row.file_size_bytes > 0
     assert row.file_size_mb == round(row.file_size_bytes / 1048576, 2)
+
+
+def test_csv_to_final_table(spark):
+    from test_golden import EDGE_FINAL, EDGE_ROWS
+
+    folder = fresh_dir()
+    path = os.path.join(folder, "log.csv")
+    with open(path, "w") as fh:
+        for row in EDGE_ROWS:
+            fh.write(",".join("" if v is None else str(v) for v in row) + "\n")
+    log = landing.read_csv_strict(spark, path)
+    root = os.path.join(folder, "run")
+    figures = etl.run_etl(spark, log, root, DEFAULT)
+    assert (figures["raw_rows"], figures["valid_rows"], figures["dedup_rows"]) == (21, 12, 9)
+    assert figures["session_count"] == 7 and figures["abnormal_users"] == 0
+    got = sorted((tuple(r) for r in etl.read_final(spark, root).collect()), key=str)
+    assert got == sorted(EDGE_FINAL, key=str)
+    funnel_rows = sinks.read_csv_as_text(spark, etl.EtlLayout(root).funnel_csv, etl.FUNNEL_COLUMNS)
+    assert [tuple(r) for r in funnel_rows.orderBy("stage_order").collect()] == [
+        ("1", "pv", "3", "100.0000", "100.0000"),
+        ("2", "fav_cart", "2", "66.6667", "66.6667"),
+        ("3", "buy", "3", "150.0000", "100.0000"),
+    ]
