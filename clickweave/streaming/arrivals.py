@@ -31,11 +31,15 @@ REDELIVERY_WINDOW = "10 minutes"
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str = "behavior_stream",
-                  files_per_batch: int = 1) -> DataFrame:
-    """The arrival table under ``folder`` as a stream, with its fixed schema."""
+                  files_per_batch: int = 1, pattern: str | None = None) -> DataFrame:
+    """The arrival files under ``folder`` as a stream, with the fixed schema.
+
+    Files matching ``pattern`` (default ``<table>.parquet``) are picked up as
+    they land, ``files_per_batch`` per micro-batch.
+    """
     return (
         spark.readStream.schema(STREAM_SCHEMA)
-        .option("pathGlobFilter", f"{table}.parquet")
+        .option("pathGlobFilter", pattern or f"{table}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
