@@ -154,15 +154,20 @@ def session_summary(events: DataFrame, scope_cols, gap: int,
 
 def assign_sessions(events: DataFrame, scope_cols, gap: int,
                     slice_seconds: int = DEFAULT.slice_seconds) -> DataFrame:
-    """Each event with the ``session_seq`` of its session within its scope."""
+    """Each event with ``is_new_session`` and the ``session_seq`` of its session in its scope."""
     workspace_root(events.sparkSession)
     sliced = slice_sessions(events, scope_cols, gap, slice_seconds, materialize=True)
     scope_cols = list(sliced.scope)
     heads = sliced.pieces.where(F.col("_piece") == 1).select(
-        *scope_cols, "_slice", F.col("session_seq").alias("_head_seq")
+        *scope_cols, "_slice", F.col("session_seq").alias("_head_seq"),
+        F.col("_p_opens").alias("_head_opens"),
     )
+    first_in_slice = F.col("_prev").isNull()
     return sliced.events.join(heads, scope_cols + ["_slice"]).select(
-        *events.columns, (F.col("_head_seq") + F.col("_piece") - 1).alias("session_seq")
+        *events.columns,
+        F.when(first_in_slice, F.col("_head_opens"))
+        .otherwise(F.col("timestamp") - F.col("_prev") > gap).alias("is_new_session"),
+        (F.col("_head_seq") + F.col("_piece") - 1).alias("session_seq"),
     )
 
 
