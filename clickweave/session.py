@@ -39,6 +39,8 @@ def build_session(app_name: str = "clickweave", checkpoint_dir: str | None = Non
         "spark.sql.files.maxPartitionBytes": str(TARGET_SHUFFLE_BYTES),
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Remove checkpoint files once no DataFrame refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if input_bytes is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions_for(input_bytes))

@@ -44,3 +44,19 @@ def test_sessionize_has_no_python_and_no_global_window(spark, sf001):
 def test_funnel_report_plan_is_jvm_only(spark, sf001):
     plan = _plan(core.funnel_report_job(spark, sf001))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_busiest_account_is_spread_over_tasks(spark, sf001):
+    from pyspark.sql import functions as F
+
+    d = dedup.dedup_events(cleaning.clean_events(read_log(spark, sf001)))
+    busiest = d.groupBy("user_id").count().orderBy(F.col("count").desc()).first().user_id
+    # At test size AQE would merge every shuffle partition into one; keep them apart.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sliced = sessions.slice_sessions(d, sessions.USER_SCOPE, 1800, 3600)
+        tasks = sliced.events.where(F.col("user_id") == busiest).select(
+            F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tasks > 1
