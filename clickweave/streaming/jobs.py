@@ -294,10 +294,44 @@ def stream_session_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("behavior_num").alias("events"))
 
 
-def stream_bot_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per abnormal behaviour session among deduplicated valid messages."""
-    messages = _valid_messages_job(spark, data_dir, "stream_bot_alerts")
+def _abnormal_behavior_sessions(messages: DataFrame) -> DataFrame:
     events = messages.groupBy(*KEY_COLUMNS).agg(F.min("category_id").alias("category_id"))
     found = anomaly.abnormal_sessions(anomaly.scoped_sessions(events, DEFAULT, "behavior"))
     return found.select("user_id", "behavior_type", "session_start", "session_end",
                         F.col("behavior_num").alias("events"))
+
+
+ALERT_SCHEMA = ("user_id bigint, behavior_type string, session_start bigint, session_end bigint, "
+                "events bigint")
+
+
+def stream_bot_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per abnormal behaviour session among deduplicated valid messages.
+
+    After each micro-batch, the sessions of the (user, behaviour) scopes the
+    batch touched are re-cut over all their messages so far, and abnormal
+    sessions not alerted before (by user, behaviour and start) are appended
+    to the alert log. The result is the current abnormal sessions.
+    """
+    def handler(root):
+        valid_table = os.path.join(root, "valid")
+        alerts_table = os.path.join(root, "alerts")
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            session = batch.sparkSession
+            valid = batch.where(A.valid_message()).select(*STREAM_COLUMNS)
+            A.write_batch(valid, valid_table, batch_id)
+            touched = valid.select("user_id", "behavior_type").distinct()
+            history = A.read_parts(session, valid_table, MESSAGE_SCHEMA).join(
+                touched, ["user_id", "behavior_type"], "left_semi")
+            emitted = A.read_parts(session, alerts_table, ALERT_SCHEMA + ", batch_id bigint",
+                                   keep_batch_id=True).where(F.col("batch_id") < batch_id)
+            fresh = _abnormal_behavior_sessions(history).join(
+                emitted.select("user_id", "behavior_type", "session_start"),
+                ["user_id", "behavior_type", "session_start"], "left_anti")
+            A.write_batch(fresh, alerts_table, batch_id)
+        return write
+
+    root = _run(spark, data_dir, "stream_bot_alerts", handler)
+    return _abnormal_behavior_sessions(
+        A.read_parts(spark, os.path.join(root, "valid"), MESSAGE_SCHEMA))
