@@ -9,7 +9,9 @@ distributed prefix sum rather than a driver-side dictionary.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -21,10 +23,23 @@ from pyspark.sql import functions as F
 from clickweave.config import DEFAULT, JobConfig
 from clickweave.functions.expressions import business_day, business_hour
 from clickweave.operators.prefix import exclusive_prefix_sum
+from clickweave.sources.tables import output_path
 
 BEHAVIOR_COUNTS = ("pv", "fav", "cart", "buy")
 
 
+def fit_saved(pipeline: Pipeline, df: DataFrame, name: str) -> PipelineModel:
+    """Fit ``pipeline``, save the model to the shared workspace and load it back.
+
+    The loaded model is what scores: it can be reused by later runs, and it
+    carries no training summary (a summary keeps a reference to the session
+    that would otherwise travel with the model into every scoring task).
+    """
+    path = output_path(df.sparkSession, "models", f"{name}-{uuid.uuid4().hex}")
+    pipeline.fit(df).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def _behavior_counts(col="behavior_type"):
     return [F.count_if(F.col(col) == b).alias(b) for b in BEHAVIOR_COUNTS]
 
@@ -63,11 +78,11 @@ SEGMENT_FEATURES = ("pv", "fav", "cart", "buy", "sessions", "events_per_session"
 def user_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """K-means segments over log-scaled, standardized behaviour features."""
     logged = _log_features(features, SEGMENT_FEATURES)
-    model = Pipeline(stages=[
+    model = fit_saved(Pipeline(stages=[
         VectorAssembler(inputCols=["_f_" + c for c in SEGMENT_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed, maxIter=40),
-    ]).fit(logged)
+    ]), logged, "user_segments")
     return model.transform(logged).select(
         "user_id", F.col("segment").cast("int"), *SEGMENT_FEATURES)
 
@@ -89,12 +104,12 @@ def bot_scores(features: DataFrame, listed: DataFrame) -> DataFrame:
     weighted = labelled.withColumn(
         "_w", F.when(F.col("label") > 0, F.lit(1.0 - share)).otherwise(F.lit(max(share, 1e-6))))
     logged = _log_features(weighted, BOT_FEATURES)
-    model = Pipeline(stages=[
+    model = fit_saved(Pipeline(stages=[
         VectorAssembler(inputCols=["_f_" + c for c in BOT_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_x", labelCol="label", weightCol="_w", regParam=0.01,
                            maxIter=100),
-    ]).fit(logged)
+    ]), logged, "bot_classifier")
     scored = model.transform(logged)
     return scored.select(
         "user_id",
@@ -160,7 +175,7 @@ def buy_propensity(rows: DataFrame, test_share: float = 0.2) -> DataFrame:
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
         LogisticRegression(featuresCol="_x", labelCol="label", regParam=0.01, maxIter=100),
     ])
-    model = pipeline.fit(logged.where(F.col("_d") < F.lit(cutoff)))
+    model = fit_saved(pipeline, logged.where(F.col("_d") < F.lit(cutoff)), "buy_propensity")
     scored = model.transform(logged.where(F.col("_d") >= F.lit(cutoff)))
     return scored.select(
         "user_id", "day", "label",
