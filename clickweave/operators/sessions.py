@@ -33,7 +33,7 @@ from clickweave.config import DEFAULT, JobConfig
 from clickweave.functions.expressions import slice_start
 from clickweave.operators.prefix import exclusive_prefix_sum
 from clickweave.schema import EVENT_COLUMNS, SESSIONIZED_COLUMNS
-from clickweave.sources.tables import workspace_root
+from clickweave.sources.tables import checkpoint, workspace_root
 
 USER_SCOPE = ("user_id",)
 BEHAVIOR_SCOPE = ("user_id", "behavior_type")
@@ -94,7 +94,7 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
         )
     )
     if materialize:
-        marked = marked.checkpoint(eager=True)
+        marked = checkpoint(marked)
     pieces = marked.groupBy(*scope_cols, "_slice", "_piece").agg(
         F.min("timestamp").alias("_p_start"),
         F.max("timestamp").alias("_p_end"),
@@ -116,7 +116,7 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
         )
     )
     if materialize:
-        pieces = pieces.checkpoint(eager=True)
+        pieces = checkpoint(pieces)
     return SlicedSessions(marked, pieces, scope_cols)
 
 

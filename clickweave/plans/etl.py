@@ -18,6 +18,7 @@ the lineage between stages.
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 
@@ -96,9 +97,9 @@ def _ratio(num: int, den: int, digits: int = 4) -> float:
 
 
 def _save_figures(spark: SparkSession, layout: EtlLayout, stage: str, figures: dict) -> None:
+    """Record a stage's figures as one small JSON file, then mark the stage folder complete."""
     folder = layout.figures(stage)
-    spark.createDataFrame([tuple(figures.values())], list(figures.keys())).coalesce(1) \
-        .write.mode("overwrite").json(folder)
+    files.write_text(spark, folder.rstrip("/") + "/figures.json", json.dumps(figures))
     files.mark_complete(spark, folder)
 
 
@@ -106,8 +107,8 @@ def _load_figures(spark: SparkSession, layout: EtlLayout, stage: str) -> dict |
     folder = layout.figures(stage)
     if not files.is_complete(spark, folder):
         return None
-    row = spark.read.json(folder).first()
-    return row.asDict() if row is not None else None
+    text = files.read_text(spark, folder.rstrip("/") + "/figures.json")
+    return json.loads(text) if text else None
 
 
 def _stage_done(spark: SparkSession, layout: EtlLayout, stage: str, outputs: list[str]):

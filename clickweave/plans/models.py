@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.config import DEFAULT
 from clickweave.operators import learning, sessions
 from clickweave.plans import core
-from clickweave.sources.tables import read_table
+from clickweave.sources.tables import checkpoint, read_table
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def bot_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buy_propensity_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day buy probability per recently active user, scored on held-out later days."""
-    rows = learning.daily_user_rows(core.deduplicated(spark, data_dir)).checkpoint(eager=True)
+    rows = checkpoint(learning.daily_user_rows(core.deduplicated(spark, data_dir)))
     return learning.buy_propensity(rows)
 
 

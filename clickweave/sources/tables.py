@@ -67,3 +67,20 @@ def workspace_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared workspace, for one job's written tables."""
     return os.path.join(workspace_root(spark), "clickweave", *parts)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint under the shared workspace, computed once.
+
+    The rows are kept (memory, else local disk) while the checkpoint job
+    copies them to shared storage, so the plan is not evaluated a second
+    time; afterwards the lineage is cut, and a lost executor re-reads the
+    checkpoint instead of recomputing upstream stages.
+    """
+    from pyspark import StorageLevel
+
+    workspace_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    done = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return done
