@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,9 +66,14 @@ def workspace_root(spark: SparkSession) -> str:
     return root
 
 
+# Every process writes under its own run folder, so a job only ever replaces
+# tables that this same run wrote.
+RUN_ID = time.strftime("%Y%m%d-%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared workspace, for one job's written tables."""
-    return os.path.join(workspace_root(spark), "clickweave", *parts)
+    """A path for one job's written tables, under this run's workspace folder."""
+    return os.path.join(workspace_root(spark), "clickweave", RUN_ID, *parts)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
