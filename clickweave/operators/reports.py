@@ -351,21 +351,28 @@ def gap_histogram(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
 
 
 def user_top_category(dedup: DataFrame) -> DataFrame:
-    """Each user's category with the most events (ties to the smaller id) and its share."""
+    """Each user's category with the most events (ties to the smaller id) and its share.
+
+    Per-(user, category) counts are aggregated first; the user's maximum and
+    total come from a second aggregate, and ties are settled by the smallest
+    category among the rows reaching the maximum.
+    """
     per = (
         dedup.where(F.col("category_id").isNotNull())
         .groupBy("user_id", "category_id")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    best = per.groupBy("user_id").agg(
-        F.max(F.struct(F.col("events"), (-F.col("category_id")).alias("neg"))).alias("best"),
-        F.sum("events").alias("total"),
+    best = per.groupBy("user_id").agg(F.max("events").alias("_best"), F.sum("events").alias("_total"))
+    top = (
+        per.join(best, "user_id")
+        .where(F.col("events") == F.col("_best"))
+        .groupBy("user_id")
+        .agg(F.min("category_id").alias("top_category_id"), F.first("events").alias("events"),
+             F.first("_total").alias("_total"))
     )
-    return best.select(
-        "user_id",
-        (-F.col("best.neg")).alias("top_category_id"),
-        F.col("best.events").alias("events"),
-        _pct(F.col("best.events"), F.col("total")).alias("share_pct"),
+    return top.select(
+        "user_id", "top_category_id", "events",
+        _pct(F.col("events"), F.col("_total")).alias("share_pct"),
     )
 
 

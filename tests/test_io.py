@@ -53,6 +53,12 @@ def test_strict_csv_reader_rejects_bad_values(spark):
     assert [tuple(r) for r in rows] == [(1, 2, 3, "pv", 1511539200), (4, None, 6, "buy", 1511539201)]
     with pytest.raises(Exception):
         landing.read_csv_strict(spark, bad).collect()
+    for text in ("1,2,3,pv\n", "1,2,3,pv,5,6\n"):  # four and six fields
+        ragged = os.path.join(fresh_dir(), "ragged.csv")
+        with open(ragged, "w") as fh:
+            fh.write(text)
+        with pytest.raises(Exception):
+            landing.read_csv_strict(spark, ragged).collect()
 
 
 def test_line_validation_cases(spark):
