@@ -129,11 +129,16 @@ def session_summary(events: DataFrame, scope_cols, gap: int,
     scope), ``session_start``, ``session_end``, ``behavior_num``,
     ``session_duration``, plus one count per entry of ``counts``.
     """
-    counts = counts or {}
     sliced = slice_sessions(events, scope_cols, gap, slice_seconds, counts)
-    scope_cols = sliced.scope
+    return summarize_pieces(sliced.pieces, sliced.scope, counts)
+
+
+def summarize_pieces(pieces: DataFrame, scope_cols, counts: dict | None = None) -> DataFrame:
+    """Sessions from the pieces of :func:`slice_sessions` (see :func:`session_summary`)."""
+    counts = counts or {}
+    scope_cols = tuple(scope_cols)
     return (
-        sliced.pieces.groupBy(*scope_cols, "session_seq")
+        pieces.groupBy(*scope_cols, "session_seq")
         .agg(
             F.min("_p_start").alias("session_start"),
             F.max("_p_end").alias("session_end"),

@@ -30,6 +30,7 @@ from clickweave.config import DEFAULT, JobConfig
 from clickweave.operators import anomaly, cleaning, dedup, funnel, sessions
 from clickweave.schema import EVENT_SCHEMA, SESSIONIZED_COLUMNS, SESSIONIZED_SCHEMA
 from clickweave.sources import files, sinks
+from clickweave.sources.tables import checkpoint
 
 STAGES = ("extract", "dedup", "sessions", "detect", "load")
 
@@ -179,9 +180,21 @@ def sessions_stage(spark: SparkSession, layout: EtlLayout, cfg: JobConfig = DEFA
 
 
 def detect_stage(spark: SparkSession, layout: EtlLayout, cfg: JobConfig = DEFAULT) -> dict:
-    """Funnel over the dedup table (CSV report) and the abnormal user table."""
+    """Funnel (CSV report) and abnormal users (table) from one pass over the dedup table.
+
+    The detection sessions are cut once; their per-slice pieces (checkpointed)
+    also carry how many events reach each funnel stage, so the user flags come
+    from the pieces instead of a second shuffle of all events.
+    """
     dedup_df = _read_events(spark, layout.dedup)
-    flags = funnel.user_stage_flags(dedup_df)
+    stage_counts = {f"_stage{i}": p for i, p in enumerate(funnel.stage_predicates())}
+    scope = sessions.scope_columns(cfg.abnormal_scope)
+    sliced = sessions.slice_sessions(dedup_df, scope, cfg.abnormal_gap_seconds, cfg.slice_seconds,
+                                     counts=stage_counts)
+    pieces = checkpoint(sliced.pieces)
+
+    flags = pieces.groupBy("user_id").agg(
+        *[(F.sum(name) > 0).alias(flag) for name, flag in zip(stage_counts, funnel.FLAG_COLUMNS)])
     counts = flags.agg(
         *[F.count_if(F.col(f)).alias(c) for f, c in zip(funnel.FLAG_COLUMNS, funnel.COUNT_COLUMNS)],
         F.count(F.lit(1)).alias("global_users"),
@@ -194,7 +207,8 @@ def detect_stage(spark: SparkSession, layout: EtlLayout, cfg: JobConfig = DEFAUL
     sinks.write_single_csv(report, layout.funnel_csv)
     files.mark_complete(spark, layout.funnel_csv)
 
-    found = anomaly.abnormal_users(anomaly.abnormal_sessions(anomaly.scoped_sessions(dedup_df, cfg), cfg))
+    summary = sessions.summarize_pieces(pieces, scope)
+    found = anomaly.abnormal_users(anomaly.abnormal_sessions(summary, cfg))
     seen = sinks.write_table(found, layout.abnormal_users, observe={"abnormal_users": F.count(F.lit(1))})
     files.mark_complete(spark, layout.abnormal_users)
     figures = {
