@@ -227,33 +227,66 @@ def stream_active_users_sliding_job(spark: SparkSession, data_dir: str) -> DataF
 
 # stream_running_funnel --------------------------------------------------------
 
+SNAPSHOT_SCHEMA = "pv_users bigint, fav_cart_users bigint, buy_users bigint, batch_id bigint"
+
+
+def _funnel_snapshot_handler(root: str):
+    """foreachBatch handler: previous snapshot plus this batch's first stage arrivals."""
+    snapshots = os.path.join(root, "snapshots")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        arrivals = batch.agg(
+            F.count_if(F.col("stage") == "pv").alias("pv"),
+            F.count_if(F.col("stage") == "fav_cart").alias("fav_cart"),
+            F.count_if(F.col("stage") == "buy").alias("buy"),
+        )
+        # The previous snapshot is one row of three counts.
+        previous = A.read_parts(session, snapshots, SNAPSHOT_SCHEMA, keep_batch_id=True) \
+            .where(F.col("batch_id") < batch_id) \
+            .agg(F.max_by(F.struct("pv_users", "fav_cart_users", "buy_users"), "batch_id").alias("p")) \
+            .first()["p"]
+        base = previous.asDict() if previous is not None else {}
+        snapshot = arrivals.select(
+            *[(F.lit(base.get(f"{c}_users") or 0).cast("long") + F.col(c)).alias(f"{c}_users")
+              for c in ("pv", "fav_cart", "buy")],
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        A.write_batch(snapshot, snapshots, batch_id)
+    return write
+
+
 def stream_running_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Independent funnel counts, a snapshot emitted after every micro-batch."""
-    flags_schema = "user_id bigint, has_pv boolean, has_fav_cart boolean, has_buy boolean"
+    """Independent funnel counts, a snapshot emitted after every micro-batch.
 
-    def handler(root):
-        flags_table = os.path.join(root, "user_flags")
+    A streaming ``dropDuplicates`` on (user, stage) keeps, in the state
+    store, every user's stages seen so far, so each batch passes on only the
+    first arrival of a user at a stage. A batch's snapshot is the previous
+    snapshot plus those arrivals, so the work per batch follows the batch,
+    not the stream so far.
+    """
+    root = output_path(spark, "stream_running_funnel", uuid.uuid4().hex)
+    for _ in range(2):
+        run_running_funnel(spark, data_dir, root)
+    return latest_funnel_snapshot(spark, root)
+
+
+def run_running_funnel(spark: SparkSession, folder: str, root: str, pattern: str | None = None) -> None:
+    """Process the arrivals landed so far under ``folder``; restartable on ``root``."""
+    b = F.col("behavior_type")
+    stage = F.when(b == "pv", "pv").when(b.isin("fav", "cart"), "fav_cart").when(b == "buy", "buy")
+    firsts = (
+        A.read_arrivals(spark, folder, pattern=pattern)
+        .where(A.valid_message())
+        .select("user_id", stage.alias("stage"))
+        .dropDuplicates(["user_id", "stage"])
+    )
+    A.run_until_caught_up(firsts, _funnel_snapshot_handler(root), os.path.join(root, "_checkpoint"))
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            b = F.col("behavior_type")
-            part = batch.where(A.valid_message()).groupBy("user_id").agg(
-                F.bool_or(b == "pv").alias("has_pv"),
-                F.bool_or(b.isin("fav", "cart")).alias("has_fav_cart"),
-                F.bool_or(b == "buy").alias("has_buy"),
-            )
-            A.write_batch(part, flags_table, batch_id)
-            snapshot = _funnel_from_flags(
-                A.read_parts(batch.sparkSession, flags_table, flags_schema + ", batch_id bigint",
-                             keep_batch_id=True)
-                .where(F.col("batch_id") <= batch_id)
-            ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            A.write_batch(snapshot, os.path.join(root, "snapshots"), batch_id)
-        return write
 
-    root = _run(spark, data_dir, "stream_running_funnel", handler)
-    snaps = A.read_parts(spark, os.path.join(root, "snapshots"),
-                         "pv_users bigint, fav_cart_users bigint, buy_users bigint, batch_id bigint",
-                         keep_batch_id=True)
+def latest_funnel_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The funnel counts of the last processed micro-batch."""
+    snaps = A.read_parts(spark, os.path.join(root, "snapshots"), SNAPSHOT_SCHEMA, keep_batch_id=True)
     latest = snaps.agg(F.max_by(F.struct("pv_users", "fav_cart_users", "buy_users"),
                                 F.col("batch_id")).alias("s"))
     return latest.select(
@@ -263,15 +296,6 @@ def stream_running_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _funnel_from_flags(parts: DataFrame) -> DataFrame:
-    flags = parts.groupBy("user_id").agg(
-        F.bool_or("has_pv").alias("has_pv"), F.bool_or("has_fav_cart").alias("has_fav_cart"),
-        F.bool_or("has_buy").alias("has_buy"))
-    return flags.agg(
-        F.count_if("has_pv").alias("pv_users"), F.count_if("has_fav_cart").alias("fav_cart_users"),
-        F.count_if("has_buy").alias("buy_users"))
-
-
 # stream_session_windows and stream_bot_alerts ---------------------------------
 
 def _valid_messages_job(spark: SparkSession, data_dir: str, job: str):

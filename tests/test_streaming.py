@@ -50,3 +50,27 @@ def test_replayed_batch_replaces_its_output(spark):
     A.write_batch(df, table, 0)
     A.write_batch(df, table, 0)  # the same batch written again after a failure
     assert A.read_parts(spark, table, "id bigint, x int").count() == 5
+
+
+def test_running_funnel_across_landing_files(spark, sf001):
+    from clickweave.streaming.jobs import latest_funnel_snapshot, run_running_funnel
+
+    landing = tempfile.mkdtemp(prefix="clickweave-arrivals-")
+    root = tempfile.mkdtemp(prefix="clickweave-funnel-")
+    counts = []
+    for i, piece in enumerate(_split_stream(sf001, 3)):
+        pq.write_table(piece, os.path.join(landing, f"part-{i:03d}.parquet"))
+        run_running_funnel(spark, landing, root, pattern="part-*.parquet")
+        counts.append(tuple(latest_funnel_snapshot(spark, root).first()))
+    stream = spark.read.parquet(os.path.join(sf001, "behavior_stream.parquet"))
+    valid = stream.where((F.col("user_id") > 0) & F.col("behavior_type").isin("pv", "fav", "cart", "buy")
+                         & F.col("timestamp").between(1483200000, 1514764799))
+    b = F.col("behavior_type")
+    exact = valid.agg(
+        F.count_distinct(F.when(b == "pv", F.col("user_id"))),
+        F.count_distinct(F.when(b.isin("fav", "cart"), F.col("user_id"))),
+        F.count_distinct(F.when(b == "buy", F.col("user_id"))),
+    ).first()
+    assert counts[-1] == tuple(exact)
+    # Counts only grow as the stream advances.
+    assert all(a <= b for earlier, later in zip(counts, counts[1:]) for a, b in zip(earlier, later))
