@@ -235,12 +235,30 @@ def session_stats(sessionized: DataFrame) -> DataFrame:
     Sessions are counted from ``is_new_session`` (each opens exactly one),
     which avoids a distinct over ``session_id``.
     """
-    from clickweave.functions.expressions import fixed_decimals
-
     counts = sessionized.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(F.col("is_new_session")).alias("session_count"),
     )
+    return _with_average(counts)
+
+
+def session_counts(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The figures of :func:`session_stats` without numbering sessions.
+
+    Counts come straight from the slice pieces: each piece that opens a
+    session adds one session, so no ids, checkpoints or joins are needed.
+    """
+    sliced = slice_sessions(dedup, USER_SCOPE, cfg.gap_seconds, cfg.slice_seconds)
+    counts = sliced.pieces.agg(
+        F.coalesce(F.sum("_p_events"), F.lit(0)).cast("long").alias("total_rows"),
+        F.count_if(F.col("_p_opens")).alias("session_count"),
+    )
+    return _with_average(counts)
+
+
+def _with_average(counts: DataFrame) -> DataFrame:
+    from clickweave.functions.expressions import fixed_decimals
+
     return counts.select(
         "total_rows",
         "session_count",

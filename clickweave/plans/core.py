@@ -206,7 +206,7 @@ FROM c"""
 
 def session_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessionized rows, sessions and mean events per session."""
-    return sessions.session_stats(sessionized(spark, data_dir))
+    return sessions.session_counts(deduplicated(spark, data_dir))
 
 
 # user_stage_flags / funnel_counts / funnel_report / distinct_users ----------

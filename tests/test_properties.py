@@ -111,3 +111,10 @@ def test_raw_rows_reconcile(spark, sf001):
     raw, n_valid, n_dedup = log.count(), valid.count(), d.count()
     bot_rows = d.join(bots, "user_id", "left_semi").count()
     assert raw == (raw - n_valid) + (n_valid - n_dedup) + bot_rows + final.count()
+
+
+def test_session_counts_match_the_numbered_table(spark, sf001):
+    d = dedup.dedup_events(cleaning.clean_events(read_log(spark, sf001)))
+    direct = tuple(sessions.session_counts(d).first())
+    numbered = tuple(sessions.session_stats(sessions.sessionize(d)).first())
+    assert direct == numbered
