@@ -176,6 +176,22 @@ def assign_sessions(events: DataFrame, scope_cols, gap: int,
     )
 
 
+def event_gaps(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Each event with its user's previous timestamp and the gap to it (null on the first).
+
+    The previous event of a slice's first event is the last event of the
+    user's previous non-empty slice, which its first piece records.
+    """
+    workspace_root(dedup.sparkSession)
+    sliced = slice_sessions(dedup, USER_SCOPE, cfg.gap_seconds, cfg.slice_seconds, materialize=True)
+    heads = sliced.pieces.where(F.col("_piece") == 1).select(
+        "user_id", "_slice", (F.col("_p_start") - F.col("_gap_before")).alias("_head_prev"))
+    prev = F.coalesce(F.col("_prev"), F.col("_head_prev"))
+    return sliced.events.join(heads, ["user_id", "_slice"]).select(
+        "user_id", "item_id", "behavior_type", "timestamp", prev.alias("prev_timestamp"),
+        (F.col("timestamp") - prev).alias("timediff"))
+
+
 def sessionize(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per-user sessions with ``timediff``, ``is_new_session`` and a global id.
 

@@ -84,11 +84,7 @@ SORT_EVENTS_SQL = core.SESSIONIZE_SQL
 
 def event_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deduplicated event with its user's previous timestamp and the gap to it."""
-    s = sessions.sessionize(core.deduplicated(spark, data_dir))
-    return s.select(
-        "user_id", "item_id", "behavior_type", "timestamp",
-        (F.col("timestamp") - F.col("timediff")).alias("prev_timestamp"), "timediff",
-    )
+    return sessions.event_gaps(core.deduplicated(spark, data_dir))
 
 
 def session_seq_job(spark: SparkSession, data_dir: str) -> DataFrame:
