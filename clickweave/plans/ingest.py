@@ -58,8 +58,11 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the landing files that hold no malformed line; refused files are
-    written by name (with their malformed-line counts) next to the result."""
+    """Rows of the landing files without a malformed line; refused files are listed by name.
+
+    The refused files, with their malformed-line counts, are written next to
+    the result.
+    """
     parsed = _parsed(spark, data_dir)
     refused = landing.refused_files(parsed)
     refused.write.mode("overwrite").parquet(output_path(spark, "csv_scan_strict", "refused_files"))
