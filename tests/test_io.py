@@ -133,3 +133,19 @@ def test_csv_to_final_table(spark):
         ("2", "fav_cart", "2", "66.6667", "66.6667"),
         ("3", "buy", "3", "150.0000", "100.0000"),
     ]
+
+
+def test_whole_run_on_an_empty_log(spark):
+    root = os.path.join(fresh_dir(), "run")
+    empty = spark.createDataFrame([], EVENT_SCHEMA)
+    figures = etl.run_etl(spark, empty, root, DEFAULT)
+    assert figures["raw_rows"] == 0 and figures["final_rows"] == 0
+    assert figures["session_count"] == 0 and figures["avg_events_per_session"] == 0.0
+    for b in DEFAULT.behaviors:
+        assert files.exists(spark, f"{etl.EtlLayout(root).staged}/behavior_type={b}")
+    assert etl.read_final(spark, root).count() == 0
+    funnel_rows = sinks.read_csv_as_text(spark, etl.EtlLayout(root).funnel_csv, etl.FUNNEL_COLUMNS)
+    assert [tuple(r)[2:] for r in funnel_rows.orderBy("stage_order").collect()] == [
+        ("0", "100.0000", "100.0000"), ("0", "0.0000", "0.0000"), ("0", "0.0000", "0.0000")]
+    # A second run on the same folder finds every stage complete and changes nothing.
+    assert etl.run_etl(spark, empty, root, DEFAULT) == figures
