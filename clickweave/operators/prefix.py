@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.sources.tables import checkpoint
+
 _DIGIT_BITS = 16
 _SIGN_BIT = -(1 << 63)
 
@@ -33,7 +35,9 @@ def exclusive_prefix_sum(df: DataFrame, key: str, weight: str, out: str = "offse
     """
     u = _unsigned_order_key(key)
     d1 = F.shiftrightunsigned(u, _DIGIT_BITS)
-    base = df.select(key, F.col(weight).cast("long").alias("_w"), d1.alias("_d1"))
+    # Every level reads the keys; checkpoint them once rather than recompute
+    # the caller's plan once per level.
+    base = checkpoint(df.select(key, F.col(weight).cast("long").alias("_w"), d1.alias("_d1")))
 
     def excl(w):
         return F.coalesce(F.sum("_w").over(w), F.lit(0)).cast("long")
