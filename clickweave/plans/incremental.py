@@ -51,24 +51,35 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys):
 def insert_new_events(table: str, source: DataFrame, tag: str) -> int:
     """Append source events whose key the table lacks; returns rows added.
 
-    The source is reduced to one row per key (smallest category) first; the
-    anti join is null-safe, so a null item id matches a null item id.
+    The table is partitioned by business day. The source is reduced to one
+    row per key (smallest category) first; the anti join is null-safe (a
+    null item id matches a null item id) and also matches on the day, which
+    the timestamp decides; only the day partitions the source touches are read.
     """
     spark = source.sparkSession
-    current = spark.read.parquet(table)
-    candidates = dedup.dedup_events(source).alias("s")
-    fresh = candidates.join(current.alias("t"), _null_safe_keys(candidates, current, KEY_COLUMNS),
-                            "left_anti")
+    candidates = dedup.dedup_events(source).withColumn("day", business_day("timestamp")).alias("s")
+    # At most one value per calendar day, so this list is small by construction;
+    # filtering on it prunes the target to the touched day partitions.
+    days = [r.day for r in candidates.select("day").distinct().collect()]
+    current = spark.read.parquet(table).where(F.col("day").isin(days))
+    keys = KEY_COLUMNS + ["day"]
+    fresh = candidates.join(current.alias("t"), _null_safe_keys(candidates, current, keys), "left_anti")
     staged = output_path(spark, "incremental_staging", tag)
-    fresh.select(*EVENT_COLUMNS, F.lit("stream").alias("source")).write.mode("overwrite") \
+    fresh.select(*EVENT_COLUMNS, F.lit("stream").alias("source"), "day").write.mode("overwrite") \
         .parquet(staged)
     added = spark.read.parquet(staged)
     n = added.count()
     if n:
-        added.write.mode("append").parquet(table)
+        added.write.mode("append").partitionBy("day").parquet(table)
     return n
 
 
+def write_event_table(events: DataFrame, table: str, source: str) -> None:
+    """Create a day-partitioned event table tagged with where its rows came from."""
+    events.withColumn("source", F.lit(source)).withColumn("day", business_day("timestamp")) \
+        .write.mode("overwrite").partitionBy("day").parquet(table)
+
+
 # merge_stream_into_events ---------------------------------------------------
 
 MERGE_STREAM_INTO_EVENTS_SQL = "WITH " + core.DEDUP_EVENTS_CTE + "," + STREAM_VALID_CTE + """,
@@ -87,8 +98,7 @@ SELECT s.*, 'stream' FROM sdedup s WHERE NOT EXISTS (SELECT 1 FROM dedup d WHERE
 def merge_stream_into_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated log events plus stream events they lack, merged twice (idempotent)."""
     table = output_path(spark, "merge_stream_into_events", "events")
-    core.deduplicated(spark, data_dir).withColumn("source", F.lit("log")) \
-        .write.mode("overwrite").parquet(table)
+    write_event_table(core.deduplicated(spark, data_dir), table, "log")
     for attempt in ("first", "again"):
         insert_new_events(table, valid_stream_events(spark, data_dir), "merge_" + attempt)
     return spark.read.parquet(table).select(*EVENT_COLUMNS, "source")
@@ -174,8 +184,7 @@ def incremental_sessionize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events_table = output_path(spark, "incremental_sessionize", "dedup")
     sessions_root = output_path(spark, "incremental_sessionize", "sessions")
-    core.deduplicated(spark, data_dir).withColumn("source", F.lit("log")) \
-        .write.mode("overwrite").parquet(events_table)
+    write_event_table(core.deduplicated(spark, data_dir), events_table, "log")
     new = stream_events(spark, data_dir).where(is_valid_event(DEFAULT))
     for attempt in ("first", "again"):
         added = insert_new_events(events_table, new, "sessionize_" + attempt)
