@@ -298,26 +298,61 @@ def latest_funnel_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 # stream_session_windows and stream_bot_alerts ---------------------------------
 
-def _valid_messages_job(spark: SparkSession, data_dir: str, job: str):
-    def handler(root):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            A.write_batch(batch.where(A.valid_message()).select(*STREAM_COLUMNS),
-                          os.path.join(root, "valid"), batch_id)
-        return write
+SESSION_SCHEMA = "user_id bigint, session_start bigint, session_end bigint, events bigint"
 
-    root = _run(spark, data_dir, job, handler)
-    return A.read_parts(spark, os.path.join(root, "valid"), MESSAGE_SCHEMA)
 
-
-def stream_session_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user 30-minute-gap sessions over all valid messages, late ones included."""
-    messages = _valid_messages_job(spark, data_dir, "stream_session_windows")
+def _user_sessions(messages: DataFrame) -> DataFrame:
     summary = sessions.session_summary(messages, sessions.USER_SCOPE, DEFAULT.gap_seconds,
                                        DEFAULT.slice_seconds)
     return summary.select("user_id", "session_start", "session_end",
                           F.col("behavior_num").alias("events"))
 
 
+def stream_session_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user 30-minute-gap sessions over all valid messages, late ones included.
+
+    After each micro-batch the sessions of the users it touched are re-cut
+    over all their messages so far and written tagged with the batch id; a
+    user's current sessions are those from the latest batch that touched
+    them, so late messages that merge or split sessions are reflected.
+    """
+    root = output_path(spark, "stream_session_windows", uuid.uuid4().hex)
+    for _ in range(2):
+        run_stream_sessions(spark, data_dir, root)
+    return current_stream_sessions(spark, root)
+
+
+def _stream_sessions_handler(root: str):
+    valid_table = os.path.join(root, "valid")
+    sessions_table = os.path.join(root, "sessions")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        valid = batch.where(A.valid_message()).select(*STREAM_COLUMNS)
+        A.write_batch(valid, valid_table, batch_id)
+        touched = valid.select("user_id").distinct()
+        history = A.read_parts(session, valid_table, MESSAGE_SCHEMA + ", batch_id bigint",
+                               keep_batch_id=True).where(F.col("batch_id") <= batch_id) \
+            .join(touched, "user_id", "left_semi")
+        A.write_batch(_user_sessions(history), sessions_table, batch_id)
+    return write
+
+
+def run_stream_sessions(spark: SparkSession, folder: str, root: str, pattern: str | None = None) -> None:
+    """Process the arrivals landed so far under ``folder``; restartable on ``root``."""
+    stream = A.drop_redeliveries(A.read_arrivals(spark, folder, pattern=pattern))
+    A.run_until_caught_up(stream, _stream_sessions_handler(root), os.path.join(root, "_checkpoint"))
+
+
+def current_stream_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's sessions from the latest batch that touched the user."""
+    parts = A.read_parts(spark, os.path.join(root, "sessions"), SESSION_SCHEMA + ", batch_id bigint",
+                         keep_batch_id=True)
+    latest = parts.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
+    return parts.join(latest, ["user_id", "batch_id"]).select(
+        "user_id", "session_start", "session_end", "events")
+
+
 def _abnormal_behavior_sessions(messages: DataFrame) -> DataFrame:
     events = messages.groupBy(*KEY_COLUMNS).agg(F.min("category_id").alias("category_id"))
     found = anomaly.abnormal_sessions(anomaly.scoped_sessions(events, DEFAULT, "behavior"))

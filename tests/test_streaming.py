@@ -74,3 +74,19 @@ def test_running_funnel_across_landing_files(spark, sf001):
     assert counts[-1] == tuple(exact)
     # Counts only grow as the stream advances.
     assert all(a <= b for earlier, later in zip(counts, counts[1:]) for a, b in zip(earlier, later))
+
+
+def test_stream_sessions_across_landing_files(spark, sf001):
+    from clickweave.streaming.jobs import (
+        STREAM_SESSION_WINDOWS_SQL,
+        current_stream_sessions,
+        run_stream_sessions,
+    )
+    from helpers import assert_same_rows, duckdb_frame
+
+    landing = tempfile.mkdtemp(prefix="clickweave-arrivals-")
+    root = tempfile.mkdtemp(prefix="clickweave-sessions-")
+    for i, piece in enumerate(_split_stream(sf001, 3)):
+        pq.write_table(piece, os.path.join(landing, f"part-{i:03d}.parquet"))
+        run_stream_sessions(spark, landing, root, pattern="part-*.parquet")
+    assert_same_rows(current_stream_sessions(spark, root), duckdb_frame(sf001, STREAM_SESSION_WINDOWS_SQL))
