@@ -53,3 +53,9 @@ def initial_blocklist(listings: DataFrame) -> DataFrame:
     """The listed users as a (user_id, listed, detected) table."""
     return listings.where(F.col("user_id").isNotNull()).select("user_id").distinct().select(
         "user_id", F.lit(True).alias("listed"), F.lit(False).alias("detected"))
+
+
+def add_listed(current: DataFrame, listed: DataFrame) -> DataFrame:
+    """``current`` with the users of a newer listing switched to listed."""
+    return current.unionByName(listed).groupBy("user_id").agg(
+        F.bool_or("listed").alias("listed"), F.bool_or("detected").alias("detected"))

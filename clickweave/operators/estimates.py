@@ -19,37 +19,16 @@ from clickweave.config import BEHAVIORS, DEFAULT, JobConfig
 from clickweave.functions.expressions import business_day
 from clickweave.operators.funnel import stage_predicates
 
-# Relative standard deviation of the distinct-count sketch (1%, so a 5%
-# error is five standard deviations away).
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch, as a power of two: an error near 0.7%.
+SKETCH_REGISTERS = 14
 # Rank accuracy of the quantile sketch: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-# Groups whose sketch estimate is below this are counted exactly: there the
-# sketch's register collisions could cost more than a few percent, and an
-# exact distinct of fewer than this many values per group is cheap.
-EXACT_BELOW = 5000
-
-
-def approx_distinct(df: DataFrame, group_cols, col: str, out: str,
-                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct ``col`` per group: a HyperLogLog++ estimate, exact for small groups.
-
-    Large groups keep a fixed-size sketch (about 16K registers); small groups
-    are recounted over their distinct (group, value) pairs, which number
-    fewer than ``exact_below`` per group.
-    """
-    group_cols = list(group_cols)
-    est = df.groupBy(*group_cols).agg(F.approx_count_distinct(col, DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*group_cols)
-    exact = (
-        df.join(small, group_cols, "left_semi")
-        .select(*group_cols, col).distinct()
-        .groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, group_cols, "left").select(
-        *group_cols, F.coalesce("_exact", "_est").cast("double").alias(out))
+def approx_distinct(df: DataFrame, group_cols, col: str, out: str) -> DataFrame:
+    """Distinct ``col`` per group, estimated with one HyperLogLog sketch per group."""
+    sketch = F.hll_sketch_agg(col, SKETCH_REGISTERS)
+    return df.groupBy(*group_cols).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def approx_daily_users(valid: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:

@@ -330,49 +330,33 @@ GAP_BUCKETS = (0, 60, 300, 900, 1800, 1801, 3600, 86400)
 
 
 def gap_histogram(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Gaps between a user's consecutive events, counted per bucket.
+    """Gaps between a user's consecutive events, counted per bucket."""
+    from clickweave.operators.sessions import gap_counts
 
-    The previous event comes from the sliced sessionization (gap limit
-    irrelevant here), so a very active user is not one window task.
-    """
-    from clickweave.operators.sessions import USER_SCOPE, slice_sessions
-
-    sliced = slice_sessions(dedup, USER_SCOPE, cfg.gap_seconds, cfg.slice_seconds)
-    inner = sliced.events.where(F.col("_prev").isNotNull()).select(
-        (F.col("timestamp") - F.col("_prev")).alias("gap"))
-    across = sliced.pieces.where((F.col("_piece") == 1) & F.col("_gap_before").isNotNull()) \
-        .select(F.col("_gap_before").alias("gap"))
-    gaps = inner.unionByName(across)
     bucket = F.lit(0)
     for edge in GAP_BUCKETS[1:]:
         bucket = F.when(F.col("gap") >= edge, F.lit(edge)).otherwise(bucket)
-    return gaps.groupBy(bucket.cast("long").alias("bucket_start")).agg(
-        F.count(F.lit(1)).alias("gaps"))
+    return gap_counts(dedup, cfg).where(F.col("gap").isNotNull()).groupBy(
+        bucket.cast("long").alias("bucket_start")).agg(F.sum("events").alias("gaps"))
 
 
 def user_top_category(dedup: DataFrame) -> DataFrame:
     """Each user's category with the most events (ties to the smaller id) and its share.
 
-    Per-(user, category) counts are aggregated first; the user's maximum and
-    total come from a second aggregate, and ties are settled by the smallest
-    category among the rows reaching the maximum.
+    Counts per user and category are aggregated once more: the smallest pair
+    of negated count and category is the favourite.
     """
     per = (
         dedup.where(F.col("category_id").isNotNull())
         .groupBy("user_id", "category_id")
         .agg(F.count(F.lit(1)).alias("events"))
     )
-    best = per.groupBy("user_id").agg(F.max("events").alias("_best"), F.sum("events").alias("_total"))
-    top = (
-        per.join(best, "user_id")
-        .where(F.col("events") == F.col("_best"))
-        .groupBy("user_id")
-        .agg(F.min("category_id").alias("top_category_id"), F.first("events").alias("events"),
-             F.first("_total").alias("_total"))
-    )
+    top = per.groupBy("user_id").agg(
+        F.min(F.struct((-F.col("events")).alias("less"), "category_id")).alias("top"),
+        F.sum("events").alias("total"))
     return top.select(
-        "user_id", "top_category_id", "events",
-        _pct(F.col("events"), F.col("_total")).alias("share_pct"),
+        "user_id", F.col("top.category_id").alias("top_category_id"), (-F.col("top.less")).alias("events"),
+        _pct(-F.col("top.less"), F.col("total")).alias("share_pct"),
     )
 
 

@@ -6,20 +6,21 @@ apart. The textbook plan, ``lag`` plus a running sum over
 ``Window.partitionBy(scope)``, sends every event of one account to one task,
 and one crawler account may hold a third of the log.
 
-Here each scope is first split into fixed time slices:
-
-1. Within each (scope, slice) a window finds the gap to the previous event
-   and numbers the slice's *pieces*: runs that no gap above the timeout cuts.
+Where a session is cut depends on timestamps alone, so events are first
+counted per scope and second. That combines before the shuffle, and an hour
+then has at most 3,600 rows, however busy the account. The seconds are split
+into fixed time slices:
+
+1. Within each (scope, slice) a window finds the gap to the previous second
+   with events and numbers the slice's *pieces*: runs that no gap above the
+   timeout cuts.
 2. Pieces are aggregated to (start, end, events). They are few per scope:
    at most one per slice plus one per session, and a scope has at most
    ``span / gap`` sessions, so the count is bounded by time, not volume.
 3. A window over each scope's pieces, in time order, decides whether a piece
    continues the previous piece's session and numbers the sessions.
-4. Events take their session number from the first piece of their slice.
-
-Events with the same timestamp always share a slice, so slicing never
-reorders them. Every window is partitioned by the scope *and* something
-bounded, and all aggregates combine map-side.
+4. Events take their session from their second. The gap before a second
+   belongs to its first event; the others follow it at once.
 """
 
 from __future__ import annotations
@@ -48,17 +49,16 @@ def scope_columns(scope: str) -> tuple[str, ...]:
     raise ValueError(f"unknown session scope {scope!r}; use 'user' or 'behavior'")
 
 
-def _tiebreak(scope_cols) -> list:
-    """Total order of a scope's deduplicated events after the timestamp."""
-    order = [] if "behavior_type" in scope_cols else [F.col("behavior_type").asc()]
-    return order + [F.col("item_id").asc_nulls_first()]
+def _order_in_second(scope_cols) -> list[str]:
+    """What orders a scope's deduplicated events of one second; nulls come first."""
+    return ["item_id"] if "behavior_type" in scope_cols else ["behavior_type", "item_id"]
 
 
 @dataclass
 class SlicedSessions:
     """Intermediate results of the sliced sessionization."""
 
-    events: DataFrame  # events with _slice, _prev, _piece
+    seconds: DataFrame  # per scope and second: _first event, _prev second, _slice and _piece
     pieces: DataFrame  # one row per piece, with session_seq and stitching info
     scope: tuple[str, ...]
 
@@ -71,20 +71,21 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
     ``counts`` maps a name to a Boolean event predicate; each piece then
     carries how many of its events match, so sessions can sum it.
 
-    With ``materialize`` the sliced events and the pieces are checkpointed
+    With ``materialize`` the seconds and the pieces are checkpointed
     (reliably, under ``spark.checkpoint.dir``) for callers that use them in
-    several branches: the event shuffle and window then run once, and the
-    checkpoint keeps the (scope, slice) hash partitioning, so aggregating
-    pieces and joining back to events need no second shuffle of events.
+    several branches, so counting and windows run once.
     """
     scope_cols = tuple(scope_cols)
-    in_slice = Window.partitionBy(*scope_cols, "_slice").orderBy(
-        F.col("timestamp").asc(), *_tiebreak(scope_cols)
-    )
+    counts = counts or {}
+    in_slice = Window.partitionBy(*scope_cols, "_slice").orderBy("timestamp")
     running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ts = F.col("timestamp")
+    first = [F.min(F.struct(*_order_in_second(scope_cols))).alias("_first")] if materialize else []
     marked = (
-        events.withColumn("_slice", slice_start(ts, slice_seconds))
+        events.groupBy(*scope_cols, "timestamp")
+        .agg(F.count(F.lit(1)).alias("_events"), *first,
+             *[F.count_if(pred).alias(name) for name, pred in counts.items()])
+        .withColumn("_slice", slice_start(ts, slice_seconds))
         .withColumn("_prev", F.lag("timestamp").over(in_slice))
         .withColumn(
             "_piece",
@@ -98,8 +99,8 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
     pieces = marked.groupBy(*scope_cols, "_slice", "_piece").agg(
         F.min("timestamp").alias("_p_start"),
         F.max("timestamp").alias("_p_end"),
-        F.count(F.lit(1)).alias("_p_events"),
-        *[F.count_if(pred).alias(name) for name, pred in (counts or {}).items()],
+        F.sum("_events").alias("_p_events"),
+        *[F.sum(name).alias(name) for name in counts],
     )
     in_scope = Window.partitionBy(*scope_cols).orderBy("_slice", "_piece")
     prev_end = F.lag("_p_end").over(in_scope)
@@ -157,21 +158,32 @@ def summarize_pieces(pieces: DataFrame, scope_cols, counts: dict | None = None)
     )
 
 
+def _on_events(events: DataFrame, sliced: SlicedSessions, heads: DataFrame) -> DataFrame:
+    """Events with the columns of their second and slice, and ``_leads``: is first in its second.
+
+    ``heads`` has what the first piece of each slice knows of the slice before.
+    """
+    scope = list(sliced.scope)
+    seconds = sliced.seconds.select(*scope, "timestamp", "_first", "_prev", "_slice", "_piece").join(
+        heads, [*scope, "_slice"])
+    leads = F.struct(*_order_in_second(scope)).eqNullSafe(F.col("_first"))
+    return events.join(seconds, [*scope, "timestamp"]).withColumn("_leads", leads)
+
+
 def assign_sessions(events: DataFrame, scope_cols, gap: int,
                     slice_seconds: int = DEFAULT.slice_seconds) -> DataFrame:
     """Each event with ``is_new_session`` and the ``session_seq`` of its session in its scope."""
     workspace_root(events.sparkSession)
     sliced = slice_sessions(events, scope_cols, gap, slice_seconds, materialize=True)
-    scope_cols = list(sliced.scope)
     heads = sliced.pieces.where(F.col("_piece") == 1).select(
-        *scope_cols, "_slice", F.col("session_seq").alias("_head_seq"),
+        *sliced.scope, "_slice", F.col("session_seq").alias("_head_seq"),
         F.col("_p_opens").alias("_head_opens"),
     )
-    first_in_slice = F.col("_prev").isNull()
-    return sliced.events.join(heads, scope_cols + ["_slice"]).select(
+    opens = F.when(F.col("_prev").isNull(), F.col("_head_opens")).otherwise(
+        F.col("timestamp") - F.col("_prev") > gap)
+    return _on_events(events, sliced, heads).select(
         *events.columns,
-        F.when(first_in_slice, F.col("_head_opens"))
-        .otherwise(F.col("timestamp") - F.col("_prev") > gap).alias("is_new_session"),
+        (F.col("_leads") & opens).alias("is_new_session"),
         (F.col("_head_seq") + F.col("_piece") - 1).alias("session_seq"),
     )
 
@@ -186,12 +198,28 @@ def event_gaps(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     sliced = slice_sessions(dedup, USER_SCOPE, cfg.gap_seconds, cfg.slice_seconds, materialize=True)
     heads = sliced.pieces.where(F.col("_piece") == 1).select(
         "user_id", "_slice", (F.col("_p_start") - F.col("_gap_before")).alias("_head_prev"))
-    prev = F.coalesce(F.col("_prev"), F.col("_head_prev"))
-    return sliced.events.join(heads, ["user_id", "_slice"]).select(
+    prev = F.when(F.col("_leads"), F.coalesce("_prev", "_head_prev")).otherwise(F.col("timestamp"))
+    return _on_events(dedup, sliced, heads).select(
         "user_id", "item_id", "behavior_type", "timestamp", prev.alias("prev_timestamp"),
         (F.col("timestamp") - prev).alias("timediff"))
 
 
+def gap_counts(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """``gap`` and ``events``: how many events follow their user's previous one after that gap.
+
+    The first event of each user has a null gap.
+    """
+    workspace_root(dedup.sparkSession)
+    sliced = slice_sessions(dedup, USER_SCOPE, cfg.gap_seconds, cfg.slice_seconds, materialize=True)
+    one = F.lit(1).cast("long").alias("events")
+    apart = sliced.seconds.where("_prev IS NOT NULL").select(
+        (F.col("timestamp") - F.col("_prev")).alias("gap"), one)
+    together = sliced.seconds.where("_events > 1").select(
+        F.lit(0).cast("long").alias("gap"), (F.col("_events") - 1).alias("events"))
+    heads = sliced.pieces.where("_piece = 1").select(F.col("_gap_before").alias("gap"), one)
+    return apart.unionByName(together).unionByName(heads).groupBy("gap").agg(F.sum("events").alias("events"))
+
+
 def sessionize(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per-user sessions with ``timediff``, ``is_new_session`` and a global id.
 
@@ -209,7 +237,7 @@ def sessionize(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     per_user = pieces.groupBy("user_id").agg(F.max("session_seq").alias("_sessions"))
     offsets = exclusive_prefix_sum(per_user, "user_id", "_sessions", "_offset")
 
-    # What an event needs from its slice: how the slice's first piece joins
+    # What a second needs from its slice: how the slice's first piece joins
     # the previous slice, and the global number of that piece's session.
     heads = (
         pieces.where(F.col("_piece") == 1)
@@ -222,13 +250,13 @@ def sessionize(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
             (F.col("_offset") + F.col("session_seq")).alias("_head_id"),
         )
     )
-    ts = F.col("timestamp")
+    since = F.col("timestamp") - F.col("_prev")
     first_in_slice = F.col("_prev").isNull()
-    return sliced.events.join(heads, ["user_id", "_slice"]).select(
+    return _on_events(dedup, sliced, heads).select(
         *EVENT_COLUMNS,
-        F.when(first_in_slice, F.col("_head_gap")).otherwise(ts - F.col("_prev")).alias("timediff"),
-        F.when(first_in_slice, F.col("_head_opens"))
-        .otherwise(ts - F.col("_prev") > gap)
+        F.when(~F.col("_leads"), F.lit(0)).when(first_in_slice, F.col("_head_gap")).otherwise(since)
+        .cast("long").alias("timediff"),
+        (F.col("_leads") & F.when(first_in_slice, F.col("_head_opens")).otherwise(since > gap))
         .alias("is_new_session"),
         (F.col("_head_id") + F.col("_piece") - 1).cast("string").alias("session_id"),
     )

@@ -15,8 +15,8 @@ from clickweave.config import DEFAULT, JobConfig
 from clickweave.operators.sessions import (
     BEHAVIOR_SCOPE,
     USER_SCOPE,
+    gap_counts,
     session_summary,
-    slice_sessions,
 )
 
 GAP_CHOICES = (300, 900, 1800, 3600, 7200)
@@ -24,26 +24,17 @@ DURATION_CHOICES = (14400, 28800, 57600)
 EVENT_CHOICES = (5, 10, 20)
 
 
-def previous_event_gaps(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """For every event, the gap to the user's previous event (null on the first).
-
-    Uses the sliced sessionization, so the previous event of a slice's first
-    event comes from the previous slice without one window per user.
-    """
-    sliced = slice_sessions(dedup, USER_SCOPE, cfg.gap_seconds, cfg.slice_seconds)
-    inner = sliced.events.where(F.col("_prev").isNotNull()).select(
-        (F.col("timestamp") - F.col("_prev")).alias("gap"))
-    heads = sliced.pieces.where(F.col("_piece") == 1).select(F.col("_gap_before").alias("gap"))
-    return inner.unionByName(heads)
-
-
 def session_gap_sweep(dedup: DataFrame, gaps=GAP_CHOICES, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Sessions and mean events per session for each candidate gap."""
     g = F.col("gap")
-    counts = previous_event_gaps(dedup, cfg).agg(
-        F.count(F.lit(1)).alias("_events"),
-        F.count_if(g.isNull()).alias("_users"),
-        *[F.count_if(g > gap).alias(f"_over_{gap}") for gap in gaps],
+
+    def events_with(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("events"))), F.lit(0))
+
+    counts = gap_counts(dedup, cfg).agg(
+        events_with(F.lit(True)).alias("_events"),
+        events_with(g.isNull()).alias("_users"),
+        *[events_with(g > gap).alias(f"_over_{gap}") for gap in gaps],
     )
     rows = F.array(*[
         F.struct(

@@ -239,7 +239,7 @@ SELECT CAST(count(DISTINCT user_id) AS BIGINT) AS users FROM valid"""
 
 
 def stage_flags(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    return funnel.user_stage_flags(deduplicated(spark, data_dir, cfg))
+    return funnel.user_stage_flags(valid_events(spark, data_dir, cfg))
 
 
 def user_stage_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ load      remove every event of the persisted abnormal users from the
           sessionized events and write the final table
 
 Every stage writes its outputs with ``overwrite`` and only then a
-``_COMPLETE`` marker plus a one-row figures table. A restarted run skips a
-stage whose marker exists (as long as no earlier stage was redone) and
-replaces anything without one, so a partial output is never read as
+``_COMPLETE`` marker plus its figures, which also name the input. A restarted
+run skips a stage that completed for the same input (as long as no earlier
+stage was redone) and replaces anything else, so a partial output is never read as
 complete. Each stage reads its inputs back from storage, which also cuts
 the lineage between stages.
 """
@@ -54,9 +54,10 @@ FUNNEL_COLUMNS = ["stage_order", "stage", "users", "step_rate_pct", "overall_rat
 
 @dataclass(frozen=True)
 class EtlLayout:
-    """Where one run keeps its outputs, all under ``root``."""
+    """Where one run keeps its outputs, all under ``root``, and what it makes them from."""
 
     root: str
+    source: str = ""  # names the input and the parameters
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -100,7 +101,7 @@ def _ratio(num: int, den: int, digits: int = 4) -> float:
 def _save_figures(spark: SparkSession, layout: EtlLayout, stage: str, figures: dict) -> None:
     """Record a stage's figures as one small JSON file, then mark the stage folder complete."""
     folder = layout.figures(stage)
-    files.write_text(spark, folder.rstrip("/") + "/figures.json", json.dumps(figures))
+    files.write_text(spark, folder.rstrip("/") + "/figures.json", json.dumps(figures | {"source": layout.source}))
     files.mark_complete(spark, folder)
 
 
@@ -109,7 +110,8 @@ def _load_figures(spark: SparkSession, layout: EtlLayout, stage: str) -> dict |
     if not files.is_complete(spark, folder):
         return None
     text = files.read_text(spark, folder.rstrip("/") + "/figures.json")
-    return json.loads(text) if text else None
+    figures = json.loads(text) if text else {}
+    return figures if figures.pop("source", None) == layout.source else None
 
 
 def _stage_done(spark: SparkSession, layout: EtlLayout, stage: str, outputs: list[str]):
@@ -238,9 +240,11 @@ def run_etl(spark: SparkSession, log: DataFrame, root: str, cfg: JobConfig = DEF
             stop_after: str | None = None) -> dict:
     """Run (or resume) the whole job under ``root``; returns every stage's figures.
 
+    A stage is skipped only when it completed for this same input and these
+    parameters, so a run on a grown log replaces the earlier output.
     ``stop_after`` ends the run after the named stage, as a stopped run would.
     """
-    layout = EtlLayout(root)
+    layout = EtlLayout(root, f"{files.input_identity(log)} {cfg}")
     plan = [
         ("extract", [layout.staged], lambda: extract(spark, log, layout, cfg)),
         ("dedup", [layout.dedup], lambda: dedup_stage(spark, layout, cfg)),

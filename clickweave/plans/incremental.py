@@ -70,14 +70,17 @@ def insert_new_events(table: str, source: DataFrame, tag: str) -> int:
     added = spark.read.parquet(staged)
     n = added.count()
     if n:
-        added.write.mode("append").partitionBy("day").parquet(table)
+        added.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table)
     return n
 
 
 def write_event_table(events: DataFrame, table: str, source: str) -> None:
-    """Create a day-partitioned event table tagged with where its rows came from."""
+    """Create a day-partitioned event table tagged with where its rows came from.
+
+    Rebalancing by day gives each day as many files as its size needs.
+    """
     events.withColumn("source", F.lit(source)).withColumn("day", business_day("timestamp")) \
-        .write.mode("overwrite").partitionBy("day").parquet(table)
+        .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(table)
 
 
 # merge_stream_into_events ---------------------------------------------------
@@ -163,7 +166,7 @@ def overwrite_day_partition_job(spark: SparkSession, data_dir: str) -> DataFrame
     """A day-partitioned event table with one day rebuilt from log plus stream (twice)."""
     table = output_path(spark, "overwrite_day_partition", "events_by_day")
     core.deduplicated(spark, data_dir).withColumn("day", business_day("timestamp")) \
-        .write.mode("overwrite").partitionBy("day").parquet(table)
+        .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(table)
     both = core.valid_events(spark, data_dir).unionByName(valid_stream_events(spark, data_dir))
     for _ in range(2):
         rebuild_day(table, both, REBUILT_DAY)
@@ -188,7 +191,8 @@ def incremental_sessionize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     new = stream_events(spark, data_dir).where(is_valid_event(DEFAULT))
     for attempt in ("first", "again"):
         added = insert_new_events(events_table, new, "sessionize_" + attempt)
-        if added or versioned.current_version(spark, sessions_root) == 0:
+        # The event table was just written, so the first pass always cuts it anew.
+        if added or attempt == "first":
             dedup_df = spark.read.parquet(events_table).select(*EVENT_COLUMNS)
             versioned.write_next(sessions.order_for_write(sessions.sessionize(dedup_df)), sessions_root)
     return versioned.read_current(spark, sessions_root).select(*SESSIONIZED_COLUMNS)

@@ -134,8 +134,8 @@ def blocklist_merge_detected_job(spark: SparkSession, data_dir: str) -> DataFram
     detected.write.mode("overwrite").parquet(detected_path)
     for _ in range(2):
         current = versioned.read_current(spark, root)
-        if current is None:
-            current = blocklist.initial_blocklist(listings)
+        listed = blocklist.initial_blocklist(listings)
+        current = listed if current is None else blocklist.add_listed(current, listed)
         merged = blocklist.merge_detected(current, spark.read.parquet(detected_path))
         versioned.write_next(merged, root)
     return versioned.read_current(spark, root)

@@ -4,6 +4,8 @@ store (local, HDFS, object stores) works the same way.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -51,6 +53,24 @@ def data_file_bytes(spark: SparkSession, folder: str) -> int:
     return total
 
 
+def input_identity(df) -> str:
+    """Names what ``df`` reads now: its files with sizes and times, else its plan.
+
+    A changed, added or removed file gives another name.
+    """
+    spark = df.sparkSession
+    seen = hashlib.sha256()
+    paths = sorted(df.inputFiles())
+    for path in paths:
+        jvm = spark.sparkContext._jvm
+        fs, p = _fs_and_path(spark, jvm.java.net.URI(path))
+        status = fs.getFileStatus(p)
+        seen.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
+    if not paths:
+        seen.update(str(df.semanticHash()).encode())
+    return seen.hexdigest()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified URI of ``path``."""
     fs, p = _fs_and_path(spark, path)

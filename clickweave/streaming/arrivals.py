@@ -2,8 +2,9 @@
 
 The stream source reads the arrival table's Parquet files as they land, with
 the fixed schema. Redeliveries (identical rows sharing ``seq_no``, hence the
-same ``arrival_ts``) are dropped by ``dropDuplicatesWithinWatermark``, whose
-state expires with the arrival-time watermark.
+same ``arrival_ts``) are dropped by comparing each micro-batch with the stored
+messages of the arrival days it touches. No message is ever too late for that,
+in whatever order the files land.
 
 Results leave the stream through ``foreachBatch``: each micro-batch writes
 its partial aggregates into a folder named after its batch id, with
@@ -16,6 +17,8 @@ over all partials, so every table only grows by appending batch folders.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,29 +29,53 @@ from clickweave.schema import STREAM_SCHEMA
 
 # Messages arriving more than this many seconds after their event are late.
 LATE_AFTER_SECONDS = 7200
-# How long a redelivered copy may trail the first delivery in arrival time.
-REDELIVERY_WINDOW = "10 minutes"
+MESSAGE_SCHEMA = (
+    "seq_no bigint, arrival_ts timestamp, collector string, user_id bigint, item_id bigint, "
+    "category_id bigint, behavior_type string, timestamp bigint"
+)
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str = "behavior_stream",
                   files_per_batch: int = 1, pattern: str | None = None) -> DataFrame:
     """The arrival files under ``folder`` as a stream, with the fixed schema.
 
-    Files matching ``pattern`` (default ``<table>.parquet``) are picked up as
-    they land, ``files_per_batch`` per micro-batch.
+    The table is one Parquet file or a folder of them. Files are picked up as
+    they land, ``files_per_batch`` per micro-batch. ``pattern`` names other
+    files under ``folder``.
     """
     return (
         spark.readStream.schema(STREAM_SCHEMA)
-        .option("pathGlobFilter", pattern or f"{table}.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(os.path.join(folder, pattern or f"{table}.parquet*"))
     )
 
 
-def drop_redeliveries(messages: DataFrame) -> DataFrame:
-    """One row per ``seq_no``; state kept only within the arrival watermark."""
-    return messages.withWatermark("arrival_ts", REDELIVERY_WINDOW) \
-        .dropDuplicatesWithinWatermark(["seq_no"])
+def store_new(batch: DataFrame, batch_id: int, table: str, keys: list[str], seconds: Column,
+              schema: str) -> DataFrame:
+    """The batch's rows whose ``keys`` no earlier batch had, one per key.
+
+    They are stored under ``table`` by batch and day, and read back, so a
+    handler may use them several times. ``seconds`` is a time that rows with
+    equal keys share, so only the days of the batch are compared. A replayed
+    batch replaces its own part.
+    """
+    spark = batch.sparkSession
+    copies = batch.dropDuplicates(keys).withColumn("day", F.floor(seconds / 86400).cast("int"))
+    # There are at most as many days as the calendar has.
+    days = [r["day"] for r in copies.select("day").distinct().collect()]
+    earlier = (read_parts(spark, table, f"{schema}, batch_id bigint, day int", keep_batch_id=True)
+               .where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+               .select(*[F.col(k).alias(f"_{k}") for k in keys]))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    part = batch_folder(table, batch_id)
+    copies.join(earlier, same, "left_anti").write.mode("overwrite").partitionBy("day").parquet(part)
+    return spark.read.schema(schema).parquet(part)
+
+
+def new_messages(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The batch's messages that no earlier batch had, one row per ``seq_no``."""
+    return store_new(batch, batch_id, os.path.join(root, "messages"), ["seq_no"], F.unix_seconds("arrival_ts"),
+                     MESSAGE_SCHEMA)
 
 
 def lag_seconds() -> Column:

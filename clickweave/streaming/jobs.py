@@ -12,20 +12,17 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.config import DEFAULT
-from clickweave.operators import anomaly, sessions
+from clickweave.operators import sessions
 from clickweave.schema import EVENT_COLUMNS, KEY_COLUMNS
 from clickweave.sources.tables import output_path
 from clickweave.streaming import arrivals as A
 
 STREAM_COLUMNS = ["seq_no", "arrival_ts", "collector", *EVENT_COLUMNS]
-MESSAGE_SCHEMA = (
-    "seq_no bigint, arrival_ts timestamp, collector string, user_id bigint, item_id bigint, "
-    "category_id bigint, behavior_type string, timestamp bigint"
-)
+MESSAGE_SCHEMA = A.MESSAGE_SCHEMA
 
 
 # Oracle SQL: redeliveries removed, the validity rule, and the arrival lag.
@@ -85,29 +82,34 @@ ss AS (SELECT user_id, behavior_type, min("timestamp") AS session_start, max("ti
 SELECT * FROM ss WHERE session_end - session_start > 28800 AND events >= 10"""
 
 
+def _new_only(handler, root: str):
+    """``handler`` for the messages of a batch that no earlier batch had."""
+    return lambda batch, batch_id: handler(A.new_messages(batch, batch_id, root), batch_id)
+
+
 def _run(spark: SparkSession, data_dir: str, job: str, handler, dedup: bool = True):
     """Stream the arrivals through ``handler`` twice (start, then restart)."""
     root = output_path(spark, job, uuid.uuid4().hex)
-    checkpoint = os.path.join(root, "_checkpoint")
+    write = _new_only(handler(root), root) if dedup else handler(root)
     for _ in range(2):
-        stream = A.read_arrivals(spark, data_dir)
-        if dedup:
-            stream = A.drop_redeliveries(stream)
-        A.run_until_caught_up(stream, handler(root), checkpoint)
+        A.run_until_caught_up(A.read_arrivals(spark, data_dir), write, os.path.join(root, "_checkpoint"))
     return root
 
 
 # stream_ingest_dedup ----------------------------------------------------------
 
+def ingest(spark: SparkSession, folder: str, root: str, pattern: str | None = None) -> DataFrame:
+    """Store the messages landed so far under ``folder``, each once; restartable on ``root``."""
+    A.run_until_caught_up(A.read_arrivals(spark, folder, pattern=pattern), _new_only(lambda *_: None, root),
+                          os.path.join(root, "_checkpoint"))
+    return A.read_parts(spark, os.path.join(root, "messages"), MESSAGE_SCHEMA).select(*STREAM_COLUMNS)
+
+
 def stream_ingest_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message appended once to an event table, across restarts."""
-    def handler(root):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            A.write_batch(batch.select(*STREAM_COLUMNS), os.path.join(root, "events"), batch_id)
-        return write
-
-    root = _run(spark, data_dir, "stream_ingest_dedup", handler)
-    return A.read_parts(spark, os.path.join(root, "events"), MESSAGE_SCHEMA).select(*STREAM_COLUMNS)
+    root = output_path(spark, "stream_ingest_dedup", uuid.uuid4().hex)
+    ingest(spark, data_dir, root)
+    return ingest(spark, data_dir, root)
 
 
 # stream_event_dedup -----------------------------------------------------------
@@ -299,98 +301,119 @@ def latest_funnel_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # stream_session_windows and stream_bot_alerts ---------------------------------
 
 SESSION_SCHEMA = "user_id bigint, session_start bigint, session_end bigint, events bigint"
+ALERT_SCHEMA = "user_id bigint, behavior_type string, session_start bigint, batch_id bigint"
 
 
-def _user_sessions(messages: DataFrame) -> DataFrame:
-    summary = sessions.session_summary(messages, sessions.USER_SCOPE, DEFAULT.gap_seconds,
-                                       DEFAULT.slice_seconds)
-    return summary.select("user_id", "session_start", "session_end",
-                          F.col("behavior_num").alias("events"))
+def merge_sessions(parts: DataFrame, scope: tuple[str, ...], gap: int) -> DataFrame:
+    """Sessions joined wherever at most ``gap`` seconds lie between them.
+
+    A scope has at most one session per ``gap`` seconds, so a window over its
+    sessions is bounded by time, not by the number of events.
+    """
+    in_order = Window.partitionBy(*scope).orderBy("session_start", "session_end")
+    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = before.isNull() | (F.col("session_start") - before > gap)
+    return (
+        parts.withColumn("_opens", opens.cast("int"))
+        .withColumn("_number", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*scope, "_number")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+             F.sum("events").alias("events"))
+        .select(*scope, "session_start", "session_end", "events")
+    )
 
 
-def stream_session_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user 30-minute-gap sessions over all valid messages, late ones included.
+def _update_sessions(events: DataFrame, batch_id: int, root: str, scope: tuple[str, ...]) -> DataFrame:
+    """Add a batch's events to the stored sessions; returns all sessions of the scopes it touched.
 
-    After each micro-batch the sessions of the users it touched are re-cut
-    over all their messages so far and written tagged with the batch id; a
-    user's current sessions are those from the latest batch that touched
-    them, so late messages that merge or split sessions are reflected.
+    New events only extend or join sessions, so earlier messages are not read
+    again. The sessions are written with the batch id and read back.
     """
+    new = sessions.session_summary(events, scope, DEFAULT.gap_seconds, DEFAULT.slice_seconds).select(
+        *scope, "session_start", "session_end", F.col("behavior_num").alias("events"))
+    touched = events.select(*scope).distinct()
+    stored = current_stream_sessions(events.sparkSession, root, scope, before=batch_id)
+    both = stored.join(touched, list(scope), "left_semi").unionByName(new)
+    table = os.path.join(root, "sessions")
+    A.write_batch(merge_sessions(both, scope, DEFAULT.gap_seconds), table, batch_id)
+    return events.sparkSession.read.schema(_session_schema(scope)).parquet(A.batch_folder(table, batch_id))
+
+
+def _session_schema(scope: tuple[str, ...]) -> str:
+    return SESSION_SCHEMA + (", behavior_type string" if "behavior_type" in scope else "")
+
+
+def current_stream_sessions(spark: SparkSession, root: str, scope: tuple[str, ...] = sessions.USER_SCOPE,
+                            before: int | None = None) -> DataFrame:
+    """Each scope's sessions from the latest batch that touched it (``before`` a batch)."""
+    parts = A.read_parts(spark, os.path.join(root, "sessions"), _session_schema(scope) + ", batch_id bigint",
+                         keep_batch_id=True)
+    if before is not None:
+        parts = parts.where(F.col("batch_id") < before)
+    latest = parts.groupBy(*scope).agg(F.max("batch_id").alias("batch_id"))
+    return parts.join(latest, [*scope, "batch_id"]).select(*scope, "session_start", "session_end", "events")
+
+
+def run_stream_sessions(spark: SparkSession, folder: str, root: str, pattern: str | None = None) -> None:
+    """Process the arrivals landed so far under ``folder``; restartable on ``root``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _update_sessions(batch.where(A.valid_message()), batch_id, root, sessions.USER_SCOPE)
+
+    A.run_until_caught_up(A.read_arrivals(spark, folder, pattern=pattern), _new_only(write, root),
+                          os.path.join(root, "_checkpoint"))
+
+
+def stream_session_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user 30-minute-gap sessions over all valid messages, late ones included."""
     root = output_path(spark, "stream_session_windows", uuid.uuid4().hex)
     for _ in range(2):
         run_stream_sessions(spark, data_dir, root)
     return current_stream_sessions(spark, root)
 
 
-def _stream_sessions_handler(root: str):
-    valid_table = os.path.join(root, "valid")
-    sessions_table = os.path.join(root, "sessions")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        valid = batch.where(A.valid_message()).select(*STREAM_COLUMNS)
-        A.write_batch(valid, valid_table, batch_id)
-        touched = valid.select("user_id").distinct()
-        history = A.read_parts(session, valid_table, MESSAGE_SCHEMA + ", batch_id bigint",
-                               keep_batch_id=True).where(F.col("batch_id") <= batch_id) \
-            .join(touched, "user_id", "left_semi")
-        A.write_batch(_user_sessions(history), sessions_table, batch_id)
-    return write
+def _alerted(found: DataFrame, alerts: DataFrame, how: str) -> DataFrame:
+    """Sessions with (``left_semi``) or without (``left_anti``) an alert whose start lies inside."""
+    a = alerts.select("user_id", "behavior_type", F.col("session_start").alias("_at"))
+    inside = ((found["user_id"] == a["user_id"]) & (found["behavior_type"] == a["behavior_type"])
+              & a["_at"].between(found["session_start"], found["session_end"]))
+    return found.join(a, inside, how)
 
 
-def run_stream_sessions(spark: SparkSession, folder: str, root: str, pattern: str | None = None) -> None:
-    """Process the arrivals landed so far under ``folder``; restartable on ``root``."""
-    stream = A.drop_redeliveries(A.read_arrivals(spark, folder, pattern=pattern))
-    A.run_until_caught_up(stream, _stream_sessions_handler(root), os.path.join(root, "_checkpoint"))
+def _is_abnormal():
+    span = F.col("session_end") - F.col("session_start")
+    return (span > DEFAULT.abnormal_duration_seconds) & (F.col("events") >= DEFAULT.abnormal_min_events)
 
 
-def current_stream_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's sessions from the latest batch that touched the user."""
-    parts = A.read_parts(spark, os.path.join(root, "sessions"), SESSION_SCHEMA + ", batch_id bigint",
-                         keep_batch_id=True)
-    latest = parts.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return parts.join(latest, ["user_id", "batch_id"]).select(
-        "user_id", "session_start", "session_end", "events")
+def run_bot_alerts(spark: SparkSession, folder: str, root: str, pattern: str | None = None) -> None:
+    """Alert on the arrivals landed so far under ``folder``; restartable on ``root``."""
+    scope = sessions.BEHAVIOR_SCOPE
+    alerts = os.path.join(root, "alerts")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A client's retry has a new seq_no but is the same event.
+        events = A.store_new(batch.where(A.valid_message()), batch_id, os.path.join(root, "events"),
+                             KEY_COLUMNS, F.col("timestamp"), MESSAGE_SCHEMA)
+        found = _update_sessions(events, batch_id, root, scope).where(_is_abnormal())
+        earlier = A.read_parts(spark, alerts, ALERT_SCHEMA, keep_batch_id=True).where(F.col("batch_id") < batch_id)
+        A.write_batch(_alerted(found, earlier, "left_anti").select(*scope, "session_start"), alerts, batch_id)
 
-def _abnormal_behavior_sessions(messages: DataFrame) -> DataFrame:
-    events = messages.groupBy(*KEY_COLUMNS).agg(F.min("category_id").alias("category_id"))
-    found = anomaly.abnormal_sessions(anomaly.scoped_sessions(events, DEFAULT, "behavior"))
-    return found.select("user_id", "behavior_type", "session_start", "session_end",
-                        F.col("behavior_num").alias("events"))
+    A.run_until_caught_up(A.read_arrivals(spark, folder, pattern=pattern), _new_only(write, root),
+                          os.path.join(root, "_checkpoint"))
 
 
-ALERT_SCHEMA = ("user_id bigint, behavior_type string, session_start bigint, session_end bigint, "
-                "events bigint")
+def alerted_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions that alerts were raised for, as they stand now."""
+    alerts = A.read_parts(spark, os.path.join(root, "alerts"), ALERT_SCHEMA, keep_batch_id=True)
+    return _alerted(current_stream_sessions(spark, root, sessions.BEHAVIOR_SCOPE), alerts, "left_semi")
 
 
 def stream_bot_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per abnormal behaviour session among deduplicated valid messages.
 
-    After each micro-batch, the sessions of the (user, behaviour) scopes the
-    batch touched are re-cut over all their messages so far, and abnormal
-    sessions not alerted before (by user, behaviour and start) are appended
-    to the alert log. The result is the current abnormal sessions.
+    A session that grows or joins another keeps its alert: one whose start
+    lies inside the session stands for it.
     """
-    def handler(root):
-        valid_table = os.path.join(root, "valid")
-        alerts_table = os.path.join(root, "alerts")
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            session = batch.sparkSession
-            valid = batch.where(A.valid_message()).select(*STREAM_COLUMNS)
-            A.write_batch(valid, valid_table, batch_id)
-            touched = valid.select("user_id", "behavior_type").distinct()
-            history = A.read_parts(session, valid_table, MESSAGE_SCHEMA).join(
-                touched, ["user_id", "behavior_type"], "left_semi")
-            emitted = A.read_parts(session, alerts_table, ALERT_SCHEMA + ", batch_id bigint",
-                                   keep_batch_id=True).where(F.col("batch_id") < batch_id)
-            fresh = _abnormal_behavior_sessions(history).join(
-                emitted.select("user_id", "behavior_type", "session_start"),
-                ["user_id", "behavior_type", "session_start"], "left_anti")
-            A.write_batch(fresh, alerts_table, batch_id)
-        return write
-
-    root = _run(spark, data_dir, "stream_bot_alerts", handler)
-    return _abnormal_behavior_sessions(
-        A.read_parts(spark, os.path.join(root, "valid"), MESSAGE_SCHEMA))
+    root = output_path(spark, "stream_bot_alerts", uuid.uuid4().hex)
+    for _ in range(2):
+        run_bot_alerts(spark, data_dir, root)
+    return alerted_sessions(spark, root)

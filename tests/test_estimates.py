@@ -38,10 +38,10 @@ def test_approx_items_per_category_within_five_percent(spark, sf001):
     assert all(abs(got[c] - n) <= 0.05 * n for c, n in want.items())
 
 
-def test_approx_distinct_large_groups_use_the_sketch(spark):
+def test_approx_distinct_of_large_and_small_groups(spark):
     rows = [(1, i) for i in range(20000)] + [(2, i) for i in range(3)]
     df = spark.createDataFrame(rows, "g bigint, v bigint")
-    got = {r.g: r.n for r in estimates.approx_distinct(df, ["g"], "v", "n", exact_below=1000).collect()}
+    got = {r.g: r.n for r in estimates.approx_distinct(df, ["g"], "v", "n").collect()}
     assert got[2] == 3.0
     assert abs(got[1] - 20000) <= 0.05 * 20000
 

@@ -55,7 +55,7 @@ def test_busiest_account_is_spread_over_tasks(spark, sf001):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         sliced = sessions.slice_sessions(d, sessions.USER_SCOPE, 1800, 3600)
-        tasks = sliced.events.where(F.col("user_id") == busiest).select(
+        tasks = sliced.seconds.where(F.col("user_id") == busiest).select(
             F.spark_partition_id().alias("p")).distinct().count()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

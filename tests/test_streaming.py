@@ -3,6 +3,7 @@ final tables as one uninterrupted run, with redeliveries dropped."""
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -10,7 +11,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clickweave.streaming import arrivals as A
-from clickweave.streaming.jobs import MESSAGE_SCHEMA, STREAM_COLUMNS
+from clickweave.streaming.jobs import (
+    MESSAGE_SCHEMA,
+    alerted_sessions,
+    ingest,
+    run_bot_alerts,
+    stream_ingest_dedup_job,
+)
 
 
 def _split_stream(src: str, parts: int) -> list:
@@ -20,27 +27,43 @@ def _split_stream(src: str, parts: int) -> list:
     return [table.slice(i * step, step) for i in range(parts)]
 
 
-def _ingest(spark, folder, root):
-    def handler(batch, batch_id):
-        A.write_batch(batch.select(*STREAM_COLUMNS), os.path.join(root, "events"), batch_id)
+def test_files_landing_in_any_order_match_one_run(spark, sf001):
+    """The middle third lands last, hours after its time."""
+    first, middle, last = _split_stream(sf001, 3)
+    landing = tempfile.mkdtemp(prefix="clickweave-arrivals-")
+    root = tempfile.mkdtemp(prefix="clickweave-stream-")
+    for i, piece in enumerate([first, last, middle, middle.slice(0, 50)]):
+        pq.write_table(piece, os.path.join(landing, f"part-{i:03d}.parquet"))
+        ingest(spark, landing, root, pattern="part-*.parquet")
+        got = ingest(spark, landing, root, pattern="part-*.parquet")  # a restart finds nothing new
+    expected = spark.read.parquet(os.path.join(sf001, "behavior_stream.parquet")).distinct()
+    assert got.count() == expected.count() and got.exceptAll(expected.select(*got.columns)).count() == 0
 
-    stream = A.drop_redeliveries(A.read_arrivals(spark, folder, pattern="part-*.parquet"))
-    A.run_until_caught_up(stream, handler, os.path.join(root, "_checkpoint"))
 
+def test_folder_table_gives_the_same_messages(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="clickweave-folder-")
+    os.mkdir(os.path.join(folder, "behavior_stream.parquet"))
+    for i, piece in enumerate(_split_stream(sf0001, 3)):
+        pq.write_table(piece, os.path.join(folder, "behavior_stream.parquet", f"part-{i}.parquet"))
+    got = stream_ingest_dedup_job(spark, folder)
+    expected = stream_ingest_dedup_job(spark, sf0001)
+    assert got.count() == expected.count() > 0 and got.exceptAll(expected).count() == 0
 
-def test_restart_between_arrivals_matches_one_run(spark, sf001):
-    pieces = _split_stream(sf001, 3)
+
+def test_session_that_grows_backwards_keeps_its_one_alert(spark):
+    """Made-up messages: a long session, then an event just before its start."""
     landing = tempfile.mkdtemp(prefix="clickweave-arrivals-")
-    root = tempfile.mkdtemp(prefix="clickweave-stream-")
-    for i, piece in enumerate(pieces):
-        pq.write_table(piece, os.path.join(landing, f"part-{i:03d}.parquet"))
-        _ingest(spark, landing, root)
-        _ingest(spark, landing, root)  # an immediate restart finds nothing new
-    got = A.read_parts(spark, os.path.join(root, "events"), MESSAGE_SCHEMA)
-    assert got.count() == got.select("seq_no").distinct().count()
-    expected = spark.read.parquet(os.path.join(sf001, "behavior_stream.parquet")).dropDuplicates(["seq_no"])
-    assert got.count() == expected.count()
-    assert got.select("seq_no").exceptAll(expected.select("seq_no")).count() == 0
+    root = tempfile.mkdtemp(prefix="clickweave-alerts-")
+    start = 1511000000
+    files = [[start + 1700 * i for i in range(20)], [start - 900], [start + 1700 * 19 + 60]]
+    for n, times in enumerate(files):
+        rows = [(100 * n + i, datetime.datetime(2017, 11, 20, n), "c", 7, i, 1, "pv", t) for i, t in enumerate(times)]
+        table = spark.createDataFrame(rows, MESSAGE_SCHEMA).toPandas()
+        table.to_parquet(os.path.join(landing, f"part-{n}.parquet"), index=False, coerce_timestamps="us")
+        run_bot_alerts(spark, landing, root, pattern="part-*.parquet")
+    assert A.read_parts(spark, os.path.join(root, "alerts"), "user_id bigint").count() == 1
+    assert [tuple(r) for r in alerted_sessions(spark, root).collect()] == [
+        (7, "pv", start - 900, start + 1700 * 19 + 60, 22)]
 
 
 def test_replayed_batch_replaces_its_output(spark):
