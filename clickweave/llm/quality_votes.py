@@ -89,7 +89,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.zip_with("starts", F.slice("starts", F.lit(2), F.size("starts")),
                    lambda a, b: F.least(b - a, F.lit(WINDOW))),
         F.lit(0).cast("bigint"), lambda total, n: total + n)
-    return df.select("row", F.struct(
+    measures = F.struct(
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.regexp_replace("text", SPACE_RUN, "")).cast("bigint").alias("word_chars"),
         _count_of(SYMBOLS).alias("n_symbols"),
@@ -98,7 +98,10 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("bigint").alias("n_text_lines"),
         _count_of("A-Z").alias("n_capitals"),
         F.size(F.array_distinct("words")).cast("bigint").alias("n_distinct_words"),
-    ).alias("measures"))
+    )
+    # A filter moves below plain columns and repeats their expressions, which
+    # multiply here with every step. It stays above a generated column.
+    return df.select("row", F.explode(F.array(measures)).alias("measures"))
 
 
 def base_failed() -> Column:
