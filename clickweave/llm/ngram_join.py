@@ -184,11 +184,13 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
         .mapInArrow(_band_keys, "doc_id bigint, node binary, bands array<bigint>"), "bands")
     copies = keyed.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
 
-    bands = keyed.select("node", F.explode("bands").alias("band"))
-    shared = (bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-              .where("a != b").select("band", "a"))
-    candidates = written(components(bands.withColumnRenamed("node", "b").join(shared, "band").select("a", "b"))
-                         .join(copies, "node"), "candidates")
+    # Short ids suffice here: two nodes that share one only share a candidate group.
+    short_id = F.xxhash64("node").alias("b")
+    bands = keyed.select(short_id, F.explode("bands").alias("band"))
+    shared = (bands.groupBy("band").agg(F.min("b").alias("a"), F.max("b").alias("last"))
+              .where("a != last").select("band", "a"))
+    groups = components(bands.join(shared, "band").select("a", "b")).withColumnRenamed("node", "b")
+    candidates = written(groups.join(copies.select("*", short_id), "b").drop("b"), "candidates")
 
     sizes = candidates.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = (candidates.join(sizes, "root")
