@@ -29,6 +29,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 ROWS = 256  # documents whose ids are held at a time
 
 NONE = 1 << 62
+FAN_OUT = 32  # most words are shorter, so their tree has one level
 
 
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -37,38 +38,40 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[piece]]
     n = len(piece)
     rank_of = ranks.get
-    size = 1 << (n - 1).bit_length()
     # Rank and position in one number: the minimum is the leftmost of the lowest rank.
-    tree = [NONE] * (2 * size)
+    leaves = [NONE] * n
     for i in range(n - 1):
         rank = rank_of(piece[i:i + 2])
         if rank is not None:
-            tree[size + i] = rank * n + i
-    for i in range(size - 1, 0, -1):
-        a, b = tree[2 * i], tree[2 * i + 1]
-        tree[i] = a if a < b else b
+            leaves[i] = rank * n + i
+    # Each node of the tree holds the minimum of FAN_OUT nodes below it.
+    levels = [leaves]
+    while len(levels[-1]) > FAN_OUT:
+        below = levels[-1]
+        levels.append([min(below[i:i + FAN_OUT]) for i in range(0, len(below), FAN_OUT)])
+    inner = list(zip(levels, levels[1:]))
+    top = levels[-1]
 
     end_of = list(range(1, n + 1))  # by the start of a live token
     start_before = list(range(-1, n))
-    while (best := tree[1]) != NONE:
+    while (best := min(top)) != NONE:
         left = best % n
         right = end_of[left]
         end = end_of[left] = end_of[right]
         start_before[end] = left
         before = start_before[left]
         # The pairs that start at these tokens have changed; the right one is gone.
-        for start, stop in ((right, 0), (left, end_of[end] if end < n else 0), (before, end)):
-            if start < 0:
-                continue
-            rank = rank_of(piece[start:stop]) if stop else None
-            value = NONE if rank is None else rank * n + start
-            i = size + start
-            while i and tree[i] != value:
-                tree[i] = value
-                other = tree[i ^ 1]
-                if other < value:
-                    value = other
-                i >>= 1
+        leaves[right] = NONE
+        rank = rank_of(piece[left:end_of[end]]) if end < n else None
+        leaves[left] = NONE if rank is None else rank * n + left
+        if before >= 0:
+            rank = rank_of(piece[before:end])
+            leaves[before] = NONE if rank is None else rank * n + before
+        if inner:
+            for at in (right, left, before) if before >= 0 else (right, left):
+                for below, above in inner:
+                    at //= FAN_OUT
+                    above[at] = min(below[at * FAN_OUT:(at + 1) * FAN_OUT])
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:end_of[i]]])
