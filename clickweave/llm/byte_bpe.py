@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm.tables import documents
-from clickweave.llm.token_cache import MAX_LENGTH, MAX_WORDS, TokenCache
+from clickweave.llm.token_cache import Recent, TokenCache
 
 # How a text is split into pieces, which are then merged separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -113,7 +113,7 @@ class Vocabulary:
         self.pieces = regex.compile(PIECES)
         self.stand_ins = _StandIns()
         self.cache = TokenCache(self.encode)
-        self.merged: dict[str, bytes] = {}
+        self.merged = Recent()
 
     def encode(self, text: str) -> bytes:
         if text.isascii():
@@ -123,12 +123,8 @@ class Vocabulary:
         return b"".join([self.merged.get(piece) or self.merge(piece) for piece in pieces])
 
     def merge(self, piece: str) -> bytes:
-        packed = array("i", merge(piece.encode(), self.ranks)).tobytes()
-        if len(piece) <= MAX_LENGTH:
-            if len(self.merged) >= MAX_WORDS:
-                self.merged.clear()
-            self.merged[piece] = packed
-        return packed
+        packed = self.merged.older.get(piece) or array("i", merge(piece.encode(), self.ranks)).tobytes()
+        return self.merged.keep(piece, packed)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

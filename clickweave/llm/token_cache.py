@@ -14,16 +14,35 @@ from collections.abc import Callable
 UNEVEN = re.compile(r"\s\s|^\s|\s\Z")
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
-MAX_WORDS = 600_000
+MAX_WORDS = 300_000
 MAX_LENGTH = 48
 
 
-class TokenCache(dict):
+class Recent(dict):
+    """Entries of bounded number, of which those in use stay.
+
+    When it is full, all entries become the older half and the previous older
+    half is dropped. A recalled entry moves back.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def keep(self, word: str, packed: bytes) -> bytes:
+        if len(word) <= MAX_LENGTH:
+            if len(self) >= MAX_WORDS:
+                self.older = dict(self)
+                self.clear()
+            self[word] = packed
+        return packed
+
+
+class TokenCache(Recent):
     """Packed little-endian 32-bit ids by word; ``pack`` gives those of a text.
 
     A key stands for the word after a space, or, when it starts with a line
-    break, for itself. The cache empties when it is full, and long words stay
-    out of it, so its memory is bounded for any text.
+    break, for itself.
     """
 
     def __init__(self, encode: Callable[[str], bytes]):
@@ -31,15 +50,12 @@ class TokenCache(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
+        if word in self.older:
+            return self.keep(word, self.older[word])
         if word[0] != "\n" and "\n" in word and not UNEVEN.search(word):
             first, *lines = word.split("\n")
             return self[first] + b"".join([self["\n" + x] for x in lines])
-        packed = self.encode(word if word[0] == "\n" else " " + word)
-        if len(word) <= MAX_LENGTH:
-            if len(self) >= MAX_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+        return self.keep(word, self.encode(word if word[0] == "\n" else " " + word))
 
     def pack(self, text: str) -> bytes:
         if not text:
