@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +29,7 @@ from clickweave.llm.token_cache import Recent, TokenCache
 
 # How a text is split into pieces, which are then merged separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")  # with a space before them, these are one piece
 ROWS = 256  # documents whose ids are held at a time
 
 NONE = 1 << 62
@@ -109,25 +113,40 @@ class Vocabulary:
 
     def __init__(self, rank_file: bytes):
         self.ranks = ranks_of(rank_file)
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
         self.pieces = regex.compile(PIECES)
         self.stand_ins = _StandIns()
         self.cache = TokenCache(self.encode)
         self.merged = Recent()
 
     def encode(self, text: str) -> bytes:
+        if LETTERS.fullmatch(text, 1) and text[0] == " ":
+            return self.merge(text)  # one piece, which the cache of words holds
         if text.isascii():
             pieces = self.pieces.findall(text)
         else:
             pieces = [text[m.start():m.end()] for m in self.pieces.finditer(text.translate(self.stand_ins))]
-        return b"".join([self.merged.get(piece) or self.merge(piece) for piece in pieces])
+        return b"".join([self.merged.get(piece) or self.recall(piece) for piece in pieces])
+
+    def recall(self, piece: str) -> bytes:
+        if LETTERS.fullmatch(piece, 1) and piece[0] == " ":
+            return self.cache[piece[1:]]
+        return self.merged.keep(piece, self.merged.older.get(piece) or self.merge(piece))
 
     def merge(self, piece: str) -> bytes:
-        packed = self.merged.older.get(piece) or array("i", merge(piece.encode(), self.ranks)).tobytes()
-        return self.merged.keep(piece, packed)
+        return array("i", merge(piece.encode(), self.ranks)).tobytes()
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The joined bytes of each row's ids; none for a null row."""
+        tokens = self.tokens.take(ids.flatten())
+        if tokens.null_count:
+            raise KeyError("an id is not in the vocabulary")
+        ends = np.frombuffer(tokens.buffers()[1], np.int64, len(tokens) + 1) if len(tokens) else np.zeros(1, np.int64)
+        counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+        offsets = ends[np.concatenate([[0], np.cumsum(counts)])]
+        return pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), tokens.buffers()[2]]).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -177,9 +196,8 @@ def decode(encoded: DataFrame, rank_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         back = vocabulary(ranks.value).decode
         for batch in _slices(batches):
-            texts = [back(ids or ()) for ids in batch["token_ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["token_ids"], pa.array(texts, pa.binary())],
+                [batch["doc_id"], batch["token_ids"], back(batch["token_ids"])],
                 ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(

@@ -1,8 +1,8 @@
 """Token ids of whole texts, word by word, with a bounded cache.
 
 Byte-level tokenizers of this family split a text before they merge, and a
-single space between two non-space characters always starts a new piece. So a
-text can be cut there, and words seen before need not be encoded again.
+space before a word always starts a new piece. So a text can be cut there, and
+words seen before need not be encoded again.
 """
 
 from __future__ import annotations
@@ -39,26 +39,34 @@ class Recent(dict):
 
 
 class TokenCache(Recent):
-    """Packed little-endian 32-bit ids by word; ``pack`` gives those of a text.
+    """Packed little-endian 32-bit ids of words after a space; ``pack`` gives those of a text.
 
-    A key stands for the word after a space, or, when it starts with a line
-    break, for itself.
+    A text can be cut before any space but one between other white space. So
+    no key is empty or starts with white space.
     """
 
     def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
+        self.line_starts = Recent()  # by the word after a line break
 
     def __missing__(self, word: str) -> bytes:
         if word in self.older:
             return self.keep(word, self.older[word])
-        if word[0] != "\n" and "\n" in word and not UNEVEN.search(word):
-            first, *lines = word.split("\n")
-            return self[first] + b"".join([self["\n" + x] for x in lines])
-        return self.keep(word, self.encode(word if word[0] == "\n" else " " + word))
+        if not word or word[0].isspace():
+            raise KeyError(word)
+        if "\n" in word and not UNEVEN.search(word):
+            first, *starts = word.split("\n")
+            return self[first] + b"".join([self.line_starts.get(x) or self.line_start(x) for x in starts])
+        return self.keep(word, self.encode(" " + word))
+
+    def line_start(self, word: str) -> bytes:
+        return self.line_starts.keep(word, self.line_starts.older.get(word) or self.encode("\n" + word))
 
     def pack(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *words = LONE_SPACE.split(text) if UNEVEN.search(text) else text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        first, *words = text.split(" ")
+        try:
+            return self.encode(first) + b"".join(map(self.__getitem__, words))
+        except KeyError:  # white space around a space
+            first, *words = LONE_SPACE.split(text)
+            return self.encode(first) + b"".join(map(self.__getitem__, words))
