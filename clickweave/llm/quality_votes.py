@@ -26,6 +26,15 @@ MIN_WORDS = 20      # shorter texts fail outright
 MAX_REPEAT_PCT = 30  # so do texts with more of their words in repeated windows
 SYMBOLS = "#*$%&|<>"
 
+# How often a rule is expected to vote bad on good and on bad documents, before
+# any are seen. A bad document mostly has one fault, which few rules see. The
+# expectation weighs PRIOR_SHARE as much as the documents that a rule voted on.
+# On good documents the first figure is also the most that is believed: where
+# one rule alone sees a fault, votes can't tell it from frequent false alarms.
+EXPECTED_BAD_VOTES = {1: 0.01, 0: 0.3}
+PRIOR_SHARE = 0.2
+BAD_DOCUMENTS = 0.1  # their share before any votes
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -40,8 +49,9 @@ class Rule:
 
 RULES = (
     Rule("symbols", lambda m: m["n_symbols"] / m["n_words"], 0.02, 0.10),
-    Rule("repeats", lambda m: m["n_repeat_words"] / m["n_words"], 0.05, 0.20),
-    Rule("duplicate_lines", lambda m: m["n_dup_lines"] / m["n_text_lines"], 0.10, 0.30),
+    # In a short text, one repeated sentence says little.
+    Rule("repeats", lambda m: m["n_repeat_words"] / m["n_words"], 0.05, 0.20, 100),
+    Rule("duplicate_lines", lambda m: m["n_dup_lines"] / m["n_text_lines"], 0.10, 0.50, 100),
     Rule("capitals", lambda m: m["n_capitals"] / m["word_chars"], 0.15, 0.40),
     Rule("few_distinct_words", lambda m: 1 - m["n_distinct_words"] / m["n_words"], 0.70, 0.85, 100),
     Rule("word_length", lambda m: F.abs(m["word_chars"] / m["n_words"] - 6.5), 3.5, 8.5),
@@ -122,23 +132,24 @@ def posteriors(counts: dict[str, int], max_steps: int = 500, tolerance: float =
     """Probability of being good per vote pattern, by expectation-maximisation.
 
     Starts from calling a document bad when any rule votes so, and stops when
-    the log-likelihood no longer rises. Smoothing counts keep every
-    probability off 0 and 1. Without patterns the result is empty.
+    the log-likelihood no longer rises. An abstention says nothing about a
+    document. The expected votes keep "good" and "bad" from turning into some
+    other division of the documents. Without patterns the result is empty.
     """
     total = sum(counts.values())
     good = {p: 0.05 if "-" in p else 0.95 for p in counts}
+    prior = {1: 1 - BAD_DOCUMENTS, 0: BAD_DOCUMENTS}
     last = -math.inf
     for _ in range(max_steps):
-        mass = {1: sum(n * good[p] for p, n in counts.items())}
-        mass[0] = total - mass[1]
-        prior = {y: (mass[y] + 1) / (total + 2) for y in (0, 1)}
         table = {}
         for j in range(len(next(iter(counts), ""))):
-            for vote in "+-0":
-                seen = sum(n for p, n in counts.items() if p[j] == vote)
-                seen_good = sum(n * good[p] for p, n in counts.items() if p[j] == vote)
-                table[j, vote, 1] = (seen_good + 0.1) / (mass[1] + 0.3)
-                table[j, vote, 0] = (seen - seen_good + 0.1) / (mass[0] + 0.3)
+            for y, expected in EXPECTED_BAD_VOTES.items():
+                voted = {vote: sum(n * (good[p] if y else 1 - good[p]) for p, n in counts.items() if p[j] == vote)
+                         for vote in "+-"}
+                seen = voted["-"] / max(sum(voted.values()), 1e-9)
+                bad = (seen + PRIOR_SHARE * expected) / (1 + PRIOR_SHARE)
+                bad = min(bad, expected) if y else bad
+                table[j, "-", y], table[j, "+", y], table[j, "0", y] = bad, 1 - bad, 1.0
         likelihood = 0.0
         for p, n in counts.items():
             score = {y: math.log(prior[y]) + sum(math.log(table[j, v, y]) for j, v in enumerate(p))

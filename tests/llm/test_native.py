@@ -6,6 +6,8 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from clickweave.llm import exact_dedup, license_scan, quality_votes
 from clickweave.sources.tables import read_table
 
@@ -99,3 +101,18 @@ def test_license_scan(make_docs):
         8: ["MPL-2.0"], 9: ["MIT"]}
     assert got[2]["sentences"] == ["mit-grant", "mit-notice", "as-is"] and got[9]["n_sentences"] == 20_000
     assert license_scan.scan(make_docs([])).count() == 0
+
+
+def test_votes_find_labelled_junk_and_spare_clean_documents(spark, sf001):
+    judged = quality_votes.quality_votes_job(spark, sf001).where("not base_failed").select("doc_id", "kept")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    shares = {r["label"]: r["kept"] for r in judged.join(labels, "doc_id").groupBy("label").agg(
+        F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert shares[1] > 0.99 and shares[0] < 0.1
+
+
+def test_votes_keep_their_meaning_when_faults_are_rare():
+    clean = {"+++": 90_000, "+0+": 9_000, "00+": 500}
+    for junk in (100, 1_000, 20_000):
+        quality = quality_votes.posteriors(clean | {"-++": junk})
+        assert quality["-++"] < 0.5 < min(quality[p] for p in clean)
