@@ -402,3 +402,30 @@ def bot_traffic_share_daily(dedup: DataFrame, bots: DataFrame, cfg: JobConfig =
     return marked.groupBy("day").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("_bot").isNotNull()).alias("bot_events")
     ).withColumn("bot_share_pct", _pct("bot_events", "events"))
+
+
+def _fifths(per_user: DataFrame, value: str, score: str) -> DataFrame:
+    """Score 1 to 5 per distinct ``value``: 1 plus the fifths of users with a lower one.
+
+    The window runs over distinct values, not users. Days are bounded by the
+    calendar, and distinct counts by the square root of twice the events.
+    """
+    lower = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = per_user.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = sizes.select(value, F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_lower"),
+                          F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    return ranked.select(value, (F.floor(F.lit(5) * F.col("_lower") / F.col("_all")) + 1).cast("int").alias(score))
+
+
+def buyer_rfm(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Each buyer's days since the last purchase and number of purchases, both scored 1 to 5.
+
+    Days count back from the latest purchase day of all users. Buyers with
+    equal values have equal scores.
+    """
+    buyers = dedup.where("behavior_type = 'buy'").groupBy("user_id").agg(
+        F.max(business_day("timestamp", cfg)).alias("last_day"), F.count(F.lit(1)).alias("frequency"))
+    days = _fifths(buyers, "last_day", "recency_score").withColumn(
+        "recency_days", F.datediff(F.max("last_day").over(Window.partitionBy()), "last_day"))
+    return (buyers.join(days, "last_day").join(_fifths(buyers, "frequency", "frequency_score"), "frequency")
+            .select("user_id", "recency_days", "frequency", "recency_score", "frequency_score"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.config import DEFAULT
-from clickweave.operators import anomaly, reports, sessions
+from clickweave.operators import anomaly, paths, reports, sessions
 from clickweave.plans import core
 from clickweave.sources.tables import read_log
 
@@ -238,6 +238,22 @@ r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY events DESC, ca
 SELECT user_id, category_id AS top_category_id, events, events / total * 100 AS share_pct
 FROM r WHERE rn = 1"""
 
+BUYER_RFM_SQL = "WITH " + core.DEDUP_EVENTS_CTE + """,
+b AS (SELECT user_id, max(""" + DAY_SQL + """) AS last_day, count(*) AS frequency
+      FROM dedup WHERE behavior_type = 'buy' GROUP BY 1),
+r AS (SELECT user_id, CAST((SELECT max(last_day) FROM b) - last_day AS INTEGER) AS recency_days, frequency FROM b)
+SELECT user_id, recency_days, frequency,
+  CAST(1 + 5 * (SELECT count(*) FROM r o WHERE o.recency_days > r.recency_days) // (SELECT count(*) FROM r)
+    AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (SELECT count(*) FROM r o WHERE o.frequency < r.frequency) // (SELECT count(*) FROM r)
+    AS INTEGER) AS frequency_score
+FROM r"""
+
+
+def buyer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers scored by how recently and how often they bought."""
+    return reports.buyer_rfm(core.deduplicated(spark, data_dir))
+
 
 def user_activity_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user behaviour profile with first/last activity, days and sessions."""
@@ -308,6 +324,21 @@ SELECT CAST(CASE WHEN timediff >= 86400 THEN 86400 WHEN timediff >= 3600 THEN 36
 FROM gaps WHERE timediff IS NOT NULL GROUP BY 1"""
 
 
+BEHAVIOR_TRANSITIONS_SQL = "WITH " + core.USER_SESSIONS_CTE + """,
+p AS (SELECT user_id, behavior_type, lag(behavior_type) OVER w AS before, lead(behavior_type) OVER w AS after
+      FROM numbered WINDOW w AS (PARTITION BY user_id, session_seq
+        ORDER BY "timestamp", behavior_type, item_id NULLS FIRST)),
+s AS (SELECT user_id, coalesce(before, 'start') AS from_behavior, behavior_type AS to_behavior FROM p
+      UNION ALL SELECT user_id, behavior_type, 'end' FROM p WHERE after IS NULL),
+c AS (SELECT from_behavior, to_behavior, count(*) AS transitions, count(DISTINCT user_id) AS users FROM s GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_behavior) * 100 AS share_pct FROM c"""
+
+
+def behavior_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each behaviour follows another within sessions."""
+    return paths.behavior_transitions(core.deduplicated(spark, data_dir))
+
+
 def session_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of sessions with a purchase and events per converting and other session."""
     summary = _user_sessions(spark, data_dir, {"buys": F.col("behavior_type") == "buy"})

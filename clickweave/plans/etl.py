@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import os
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ from clickweave.sources import files, sinks
 from clickweave.sources.tables import checkpoint
 
 STAGES = ("extract", "dedup", "sessions", "detect", "load")
+# Each stage's Spark jobs carry a job group, so that event logs tell stages apart.
+JOB_GROUPS = {"extract": "extract", "dedup": "dedup", "sessions": "session", "detect": "funnel", "load": "load"}
 
 METRICS_SCHEMA = T.StructType(
     [
@@ -94,6 +97,18 @@ class EtlLayout:
         return self.path("figures", stage)
 
 
+@contextmanager
+def _job_group(spark: SparkSession, name: str):
+    """Spark jobs started inside belong to the group ``name``."""
+    context, key = spark.sparkContext, "spark.jobGroup.id"
+    before = context.getLocalProperty(key)
+    context.setLocalProperty(key, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(key, before)
+
+
 def _ratio(num: int, den: int, digits: int = 4) -> float:
     return round(num / den * 100, digits) if den > 0 else 0.0
 
@@ -211,7 +226,8 @@ def detect_stage(spark: SparkSession, layout: EtlLayout, cfg: JobConfig = DEFAUL
 
     summary = sessions.summarize_pieces(pieces, scope)
     found = anomaly.abnormal_users(anomaly.abnormal_sessions(summary, cfg))
-    seen = sinks.write_table(found, layout.abnormal_users, observe={"abnormal_users": F.count(F.lit(1))})
+    with _job_group(spark, "abnormal"):
+        seen = sinks.write_table(found, layout.abnormal_users, observe={"abnormal_users": F.count(F.lit(1))})
     files.mark_complete(spark, layout.abnormal_users)
     figures = {
         "pv_users": int(row["pv_count"]),
@@ -257,7 +273,8 @@ def run_etl(spark: SparkSession, log: DataFrame, root: str, cfg: JobConfig = DEF
     for stage, outputs, run in plan:
         done = None if redo else _stage_done(spark, layout, stage, outputs)
         if done is None:
-            done = run()
+            with _job_group(spark, JOB_GROUPS[stage]):
+                done = run()
             redo = True
         figures.update(done)
         if stage == stop_after:

@@ -8,6 +8,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from clickweave.operators.timings import JOB_GROUPS
 from clickweave.plans import etl
 from clickweave.plans.incremental import incremental_sessionize_job
 from clickweave.plans.monitoring import blocklist_merge_detected_job
@@ -51,3 +52,12 @@ def test_carriage_return_after_a_number_is_malformed(spark):
     lines = spark.createDataFrame([("f", 1, "1\r,2,3,pv,5"), ("f", 2, "1\n,2,3,pv,5"), ("f", 3, "1,2,3,pv,5")],
                                   "file_name string, line_no long, line string")
     assert [r["is_malformed"] for r in parse_lines(lines).orderBy("line_no").collect()] == [True, True, False]
+
+
+def test_stages_name_their_spark_jobs(spark, sf0001):
+    root = os.path.join(tempfile.mkdtemp(prefix="clickweave-groups-"), "run")
+    tracker = spark.sparkContext.statusTracker()
+    before = {group: len(tracker.getJobIdsForGroup(group)) for group in JOB_GROUPS}
+    etl.run_etl(spark, read_log(spark, sf0001), root)
+    assert all(len(tracker.getJobIdsForGroup(group)) > n for group, n in before.items())
+    assert spark.sparkContext.getLocalProperty("spark.jobGroup.id") is None
