@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.tables import documents, text_or_empty
 
-# Sentences of licence texts and notices: identifier and wording. Copyright
-# lines are left out, because they name a different holder each time.
+GPL_TERMS = ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+             "by the Free Software Foundation")
+
+# Sentences of licence texts and notices: identifier and wording. Each is one
+# sentence by SENTENCE_END, or it could not be found. Copyright lines are left
+# out, because they name a different holder each time.
 SENTENCES = (
     ("mit-ref", "Released under the MIT License."),
     ("mit-ref", "Licensed under the MIT License."),
@@ -35,14 +39,20 @@ SENTENCES = (
     ("apache2-ref", "Released under the Apache License, Version 2.0."),
     ("apache2-comply", "you may not use this file except in compliance with the License."),
     ("apache2-obtain", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    # An empty line before the address makes it a sentence of its own.
+    ("apache2-obtain", "http://www.apache.org/licenses/LICENSE-2.0"),
     ("gpl3-ref", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl3-ref", "Licensed under the GNU General Public License, version 3."),
     ("gpl2-ref", "This work is licensed under the GNU General Public License, version 2."),
-    ("gpl-redistribute", "This program is free software: you can redistribute it and/or modify it under the terms "
-                         "of the GNU General Public License as published by the Free Software Foundation, either "
-                         "version 3 of the License, or (at your option) any later version."),
-    ("gpl-no-warranty", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
-                        "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."),
+    # Some notices have a semicolon before the version, which ends the sentence there.
+    ("gpl-free", "This program is free software:"),
+    ("gpl3-terms", GPL_TERMS + ", either version 3 of the License, or (at your option) any later version."),
+    ("gpl2-terms", GPL_TERMS + ", either version 2 of the License, or (at your option) any later version."),
+    ("gpl-terms", GPL_TERMS + ";"),
+    ("gpl3-version", "either version 3 of the License, or (at your option) any later version."),
+    ("gpl2-version", "either version 2 of the License, or (at your option) any later version."),
+    ("gpl-useful", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"),
+    ("gpl-no-warranty", "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."),
     ("bsd-grant", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met:"),
     ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -57,6 +67,10 @@ SENTENCES = (
     ("cc-by-sa-4-ref", "Licensed under CC BY-SA 4.0."),
     ("cc-by-nc-4-ref", "Licensed under CC BY-NC 4.0."),
     ("cc0-ref", "Licensed under CC0 1.0."),
+    ("cc-by-4-ref", "This work is licensed under CC BY 4.0."),
+    ("cc-by-sa-4-ref", "This work is licensed under CC BY-SA 4.0."),
+    ("cc-by-nc-4-ref", "This work is licensed under CC BY-NC 4.0."),
+    ("cc0-ref", "This work is marked with CC0 1.0."),
 )
 
 # Licences and the ordered sentence identifiers that establish each.
@@ -66,8 +80,12 @@ RULES = (
     ("Apache-2.0", ("apache2-ref",)),
     ("Apache-2.0", ("apache2-comply", "apache2-obtain")),
     ("GPL-3.0", ("gpl3-ref",)),
-    ("GPL-3.0", ("gpl-redistribute", "gpl-no-warranty")),
+    ("GPL-3.0", ("gpl-free", "gpl3-terms", "gpl-useful", "gpl-no-warranty")),
+    ("GPL-3.0", ("gpl-free", "gpl-terms", "gpl3-version", "gpl-useful", "gpl-no-warranty")),
     ("GPL-2.0", ("gpl2-ref",)),
+    ("GPL-2.0", ("gpl-free", "gpl2-terms", "gpl-useful", "gpl-no-warranty")),
+    ("GPL-2.0", ("gpl-free", "gpl-terms", "gpl2-version", "gpl-useful", "gpl-no-warranty")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MPL-2.0", ("mpl-ref", "version-2")),
     ("CC-BY-4.0", ("cc-by-4-ref",)),
@@ -76,6 +94,12 @@ RULES = (
     ("CC0-1.0", ("cc0-ref",)),
 )
 
+# The third clause of BSD-3-Clause names the holder, so only its end is known.
+NO_ENDORSEMENT = ("be used to endorse or promote products derived from this software without specific prior written "
+                  "permission")
+# A rule does not hold where this sentence follows its last one: the text is a longer licence's.
+LONGER = {"BSD-2-Clause": "bsd-endorse"}
+
 # A sentence ends at . ! ? : or ; before white space or the text's end, or at
 # an empty line. Single line breaks inside a sentence are white space.
 SENTENCE_END = r"[.!?:;]+(?=\s|$)|\n\s*\n"
@@ -86,9 +110,9 @@ def normalised(sentence: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def _follows(identifiers: tuple[str, ...]) -> str:
-    """Pattern of a text of ``|``-framed identifiers that holds these in this order."""
-    return r"\|" + r"\|(.*\|)?".join(identifiers) + r"\|"
+def _follows(identifiers: tuple[str, ...], longer: str | None = None) -> str:
+    """Pattern of a text of ``|``-framed identifiers that holds these in this order, without ``longer`` next."""
+    return r"\|" + r"\|(.*\|)?".join(identifiers) + r"\|" + (rf"(?!{longer}\|)" if longer else "")
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -107,13 +131,15 @@ def scan(docs: DataFrame) -> DataFrame:
         last_line = F.substring_index(sentence, "\n", -1)
         return F.coalesce(
             F.try_element_at(known, normalised(sentence)),
-            F.when(F.contains(sentence, F.lit("\n")), F.try_element_at(known, normalised(last_line))))
+            F.when(F.contains(sentence, F.lit("\n")), F.try_element_at(known, normalised(last_line))),
+            F.when(F.contains(F.lower(sentence), F.lit("endorse"))
+                   & F.endswith(normalised(sentence), F.lit(NO_ENDORSEMENT)), F.lit("bsd-endorse")))
 
     found = docs.select(
         "doc_id",
         F.array_compact(F.transform(F.split(text_or_empty(), SENTENCE_END), identify)).alias("sentences"))
     framed = F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|"))
-    licenses = F.array(*[F.when(framed.rlike(_follows(ids)), F.lit(name)) for name, ids in RULES])
+    licenses = F.array(*[F.when(framed.rlike(_follows(ids, LONGER.get(name))), F.lit(name)) for name, ids in RULES])
     return found.select(
         "doc_id",
         F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(F.array_compact(licenses))))

@@ -103,6 +103,88 @@ def test_license_scan(make_docs):
     assert license_scan.scan(make_docs([])).count() == 0
 
 
+GPL_NOTICE = """    Copyright (C) 2020  A. Author
+
+    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details."""
+BSD_2 = """Copyright (c) 2020, A. Author
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_END = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+BSD_3 = BSD_2 + """
+3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+STANDARD_NOTICES = [
+    ("GPL-3.0", GPL_NOTICE.format(":", ",", 3)), ("GPL-3.0", GPL_NOTICE.format(";", ";", 3)),
+    ("GPL-2.0", GPL_NOTICE.format(";", ";", 2)), ("GPL-2.0", GPL_NOTICE.format(":", ",", 2)),
+    ("BSD-2-Clause", BSD_2 + BSD_END), ("BSD-3-Clause", BSD_3.format("the copyright holder") + BSD_END),
+    ("BSD-3-Clause", BSD_3.format("Example Inc.") + BSD_END),
+    ("Apache-2.0", """you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+
+   Unless required by applicable law or agreed to in writing, software"""),
+    ("MIT", """Copyright (c) 2020 A. Author
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL"""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+  License, v. 2.0. If a copy of the MPL was not distributed with this
+  file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    *[(name, f"This work is licensed under {short}. To view a copy of this license, visit {url}")
+      for name, short, url in [
+          ("CC-BY-4.0", "CC BY 4.0", "https://creativecommons.org/licenses/by/4.0/"),
+          ("CC-BY-SA-4.0", "CC BY-SA 4.0", "https://creativecommons.org/licenses/by-sa/4.0/"),
+          ("CC-BY-NC-4.0", "CC BY-NC 4.0", "https://creativecommons.org/licenses/by-nc/4.0/")]],
+    ("CC0-1.0", "This work is marked with CC0 1.0. To view a copy of this license, visit "
+                "https://creativecommons.org/publicdomain/zero/1.0/"),
+]
+
+
+def test_standard_notices_are_recognised(make_docs):
+    both = BSD_2 + BSD_END + "\n\n" + BSD_3.format("the copyright holder")
+    docs = [*enumerate(text for _, text in STANDARD_NOTICES), (-1, both)]
+    got = {r["doc_id"]: r["licenses"] for r in license_scan.scan(make_docs(docs)).collect()}
+    assert got == {-1: ["BSD-2-Clause", "BSD-3-Clause"], **{i: [name] for i, (name, _) in enumerate(STANDARD_NOTICES)}}
+
+
+def test_known_wordings_are_single_sentences():
+    for _, wording in license_scan.SENTENCES:
+        assert len([x for x in re.split(license_scan.SENTENCE_END, wording) if x.strip()]) == 1, wording
+
+
 def test_votes_find_labelled_junk_and_spare_clean_documents(spark, sf001):
     judged = quality_votes.quality_votes_job(spark, sf001).where("not base_failed").select("doc_id", "kept")
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
