@@ -5,6 +5,11 @@ outside links for each tag below it. Articles are runs of dense paragraphs, so
 the element whose children's densities have the largest sum is the core of the
 article. The lowest density on its path to the body is the threshold at which
 other parts along that path belong to the article too.
+
+Parts whose tag, role, class or id tells of navigation, notices or readers'
+comments are left out first. Such names also occur on wrappers around the whole
+page ("has-sidebar"), so a part that holds the article or most of the page's text is
+judged by its density like any other.
 """
 
 from __future__ import annotations
@@ -24,35 +29,49 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
     output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
 HEADINGS = frozenset("h1 h2 h3".split())
-NEVER_TEXT = frozenset("""head script style noscript template nav footer aside form button select textarea
-    iframe object svg canvas audio video menu dialog""".split())
+NEVER_TEXT = frozenset("""title script style noscript template button select textarea iframe object svg canvas
+    audio video""".split())
+SIDE_TAGS = frozenset("nav footer aside menu dialog".split())
 # Roles and words of class or id that mark parts around an article.
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu".split())
-SIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
+SIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
+    consent cookie cookies footer masthead menu modal nav navbar navigation newsletter notice
     notices popup promo promoted promotion related share sharing sidebar signup social sponsor sponsored
     subscribe toolbar""".split())
+# Readers' comments can outweigh the article, and each may be an article element.
+COMMENT_WORDS = frozenset("comment comments disqus".split())
+# What an element's names say about it.
+PLAIN, WRAPPER_OR_SIDE, SIDE, COMMENTS = range(4)
 # A start tag that ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 
 
+def _words(attrs: dict[str, str | None]) -> set[str]:
+    """The words of an element's class and id."""
+    return set(re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()))
+
+
 class Page(HTMLParser):
     """The elements of a page in page order, and its text in blocks."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents = ["body"], [-1]
-        self.side = [False]    # is or lies in a part that is no article text
-        self.framed = [False]  # is or lies in an article or main element
+        self.never = [False]   # is or lies in an element that never holds page text
+        self.named = [PLAIN]
+        self.linked = [False]
+        self.article = [False]  # an article or main element that is no comment
+        self.frame = [0]       # the article or main element that it is or lies in
         self.open = [0]
         self.block = 0
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.feed(html)
         self.close()
+        self.side = self._sides()  # is or lies in a part that is no article text
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):
             return
         if tag not in INLINE:
             self.block += 1
@@ -65,20 +84,67 @@ class Page(HTMLParser):
             return
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.side.append(self.side[self.open[-1]] or self._is_side(tag, dict(attrs)))
-        self.framed.append(self.framed[self.open[-1]] or tag in ("article", "main"))
+        values = dict(attrs)
+        self.never.append(self.never[self.open[-1]] or tag in NEVER_TEXT or "hidden" in values)
+        self.named.append(self._named(tag, values))
+        self.linked.append(self.linked[self.open[-1]] or tag == "a")
+        framing = tag in ("article", "main")
+        self.article.append(framing and not self.never[-1] and not COMMENT_WORDS & _words(values))
+        self.frame.append(len(self.tags) - 1 if framing else self.frame[self.open[-1]])
         self.open.append(len(self.tags) - 1)
 
-    def _is_side(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in NEVER_TEXT or "hidden" in attrs or (attrs.get("role") or "").lower() in SIDE_ROLES:
-            return True
-        within = self.framed[self.open[-1]]
+    def _named(self, tag: str, attrs: dict[str, str | None]) -> int:
+        words = _words(attrs)
+        if tag in SIDE_TAGS or (attrs.get("role") or "").lower() in SIDE_ROLES:
+            return SIDE
         if tag in ("article", "main"):
-            return False
-        if tag == "header":
-            return not within  # an article's own header holds its title
-        words = re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-        return not SIDE_WORDS.isdisjoint(words) or ("header" in words and not within)
+            return PLAIN
+        if words & COMMENT_WORDS:
+            return COMMENTS
+        # An article's own header holds its title.
+        header = (tag == "header" or "header" in words) and not self.frame[self.open[-1]]
+        return WRAPPER_OR_SIDE if header or tag == "form" or (tag != "header" and words & SIDE_WORDS) else PLAIN
+
+    def _around(self, i: int) -> set[int]:
+        """The elements that an element lies in."""
+        out = set()
+        while i > 0:
+            i = self.parents[i]
+            out.add(i)
+        return out
+
+    def _sides(self) -> list[bool]:
+        """Each element's ``side``: names count unless the element is a wrapper around the article."""
+        n = len(self.tags)
+        chars = [0] * n  # outside links
+        for i, _, text in self.texts:
+            if not self.linked[i]:
+                chars[i] += len(text.strip())
+        for i in range(n - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+        # The longest article or main element, and the page's title.
+        article = max((i for i in range(n) if self.article[i]), key=chars.__getitem__, default=0)
+        title = next((i for i in range(n) if self.tags[i] == "h1" and not self.never[i]), 0)
+        around, titled = self._around(article), self._around(title)
+
+        def sides(named: list[int]) -> list[bool]:
+            side = [False]
+            for i in range(1, n):
+                up = self.parents[i]
+                most = 2 * chars[i] > chars[self.frame[up]]
+                judged_by_density = (
+                    named[i] == PLAIN
+                    or named[i] == WRAPPER_OR_SIDE and (most or i in around)
+                    or named[i] == SIDE and most and (i in around or not article)
+                    or named[i] == COMMENTS and (i in around or most and i in titled))
+                side.append(side[up] or self.never[i] or not judged_by_density)
+            return side
+
+        side = sides(self.named)
+        if all(side[i] or self.linked[i] or not text.strip() for i, _, text in self.texts):
+            # Nothing is left beside the comments, so they are none.
+            side = sides([WRAPPER_OR_SIDE if name == COMMENTS else name for name in self.named])
+        return side
 
     def _end(self, tag: str, stop: tuple[str, ...] = ()) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -95,7 +161,7 @@ class Page(HTMLParser):
         self._end(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.side[self.open[-1]]:
+        if not self.never[self.open[-1]]:
             self.texts.append((self.open[-1], self.block, data))
 
 
@@ -103,11 +169,8 @@ def article_elements(page: Page) -> list[bool]:
     """For each element, whether its text belongs to the article."""
     n = len(page.tags)
     chars, tags, own = [0] * n, [0] * n, [0] * n
-    linked = [False] * n
-    for i in range(1, n):
-        linked[i] = linked[page.parents[i]] or page.tags[i] == "a"
     for i, _, text in page.texts:
-        if not linked[i]:
+        if not page.linked[i] and not page.side[i]:
             own[i] += len(text.strip())
     for i in range(n - 1, -1, -1):
         chars[i] += own[i]
@@ -120,7 +183,7 @@ def article_elements(page: Page) -> list[bool]:
         if not page.side[i]:
             total[page.parents[i]] += density[i]
     # Inline elements are parts of their block; the first of equals is the outer one.
-    core = max((i for i in range(n) if page.tags[i] not in INLINE), key=lambda i: total[i])
+    core = max((i for i in range(n) if page.tags[i] not in INLINE and not page.side[i]), key=lambda i: total[i])
     path = [core]
     while path[-1]:
         path.append(page.parents[path[-1]])

@@ -44,6 +44,33 @@ def test_layouts(page, text):
     assert main_text(page) == text
 
 
+BODY = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p>"
+BODY_TEXT = "\n".join(["Title"] + [LONG] * 3)
+SIDEBAR = "<div class=sidebar><p>More to read on this site, picked for you.</p><a href=1>One</a></div>"
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<div class='has-sidebar'>", "</div>"), ("<div class='header-fixed'>", "</div>"), ("<form action=x>", "</form>"),
+    ("<form><div class='page menu-open'><div id=share-root>", "</div></div></form>"),
+    ("<div class='post comments-open'>", "</div>"), ("<main><div class='has-sidebar'>", "</div></main>"),
+    ("<head><title>Site</title><body class=x><div>", "</div>"),
+])
+@pytest.mark.parametrize("body", [BODY, f"<article>{BODY}</article>"])
+def test_wrappers_around_the_page_keep_its_text(start, end, body):
+    footer = "<footer>All rights reserved.</footer>"
+    assert main_text(f"{start}<div>{body}</div>{SIDEBAR}{end}{footer}") == BODY_TEXT
+
+
+def test_parts_beside_the_article_stay_out():
+    thread = "".join(f"<li><article class=comment-body><p>{LONG} {LONG}</p></article>" for _ in range(9))
+    cards = "".join(f"<article><h3>Other</h3><p>{LONG[:50]}</p></article>" for _ in range(9))
+    for page in (f"<article>{BODY}</article><div id=comments><ol>{thread}</ol></div>",
+                 f"<div>{BODY}</div><div id=comments><ol>{thread}</ol></div>",
+                 f"<main><div>{BODY}</div><div id=comments><ol>{thread}</ol></div></main>",
+                 f"<article>{BODY}</article><aside class=related>{cards}</aside>"):
+        assert main_text(page) == BODY_TEXT
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, 0), (1, "u", None, 0), (2, None, "<p>" * 20_000 + "deep", 1), (None, "v", "x " * 300_000, 2)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text long")
