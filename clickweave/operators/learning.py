@@ -119,31 +119,32 @@ def bot_scores(features: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 DAILY_FEATURES = ("pv_7d", "fav_7d", "cart_7d", "buy_7d", "active_7d", "pv_1d", "cart_1d",
-                  "buy_before")
+                  "buy_before", "days_since_active")
 
 
-def daily_user_rows(valid: DataFrame, horizon_days: int = 7, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """(user, day) rows for days after recent activity, with trailing-window features.
+def daily_user_rows(valid: DataFrame, window_days: int = 7, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """(user, day) rows for every user seen before the day, with trailing-window features.
 
-    A user is a candidate on each of the ``horizon_days`` days after an
-    active day, on days the log has activity. Features sum the previous
-    days' counts with a range window over the user's days (one row per active or candidate day, so a window
-    partition never exceeds the calendar). ``label`` is a buy on that day.
+    A user is a candidate on all days after the first active one on which the
+    log has activity, however long the pause. Features sum the counts of the
+    previous ``window_days`` days with a range window over the user's days (one
+    row per active or candidate day, so a window partition never exceeds the
+    calendar), and tell the days since the last activity. ``label`` is a buy on
+    that day.
     """
     day_num = F.datediff(business_day("timestamp", cfg), F.lit("1970-01-01"))
-    daily = valid.groupBy("user_id", day_num.alias("d")).agg(*_behavior_counts())
+    daily = valid.groupBy("user_id", day_num.alias("d")).agg(*_behavior_counts()).withColumn("_seen", F.col("d"))
     # Only days on which the log has activity have a known outcome; there is
     # one row per calendar day at most, so this side is small by construction.
     logged_days = F.broadcast(daily.select("d").distinct())
-    candidates = daily.select(
-        "user_id", F.explode(F.sequence(F.col("d") + 1, F.col("d") + horizon_days)).alias("d")
-    ).join(logged_days, "d", "left_semi").distinct().withColumn("_candidate", F.lit(True))
+    candidates = daily.groupBy("user_id").agg(F.min("d").alias("_first")).join(
+        logged_days, F.col("d") > F.col("_first")).select("user_id", "d", F.lit(True).alias("_candidate"))
     timeline = daily.join(candidates, ["user_id", "d"], "full").select(
         "user_id", "d", *[F.coalesce(b, F.lit(0)).alias(b) for b in BEHAVIOR_COUNTS],
-        F.coalesce("_candidate", F.lit(False)).alias("_candidate"),
+        "_seen", F.coalesce("_candidate", F.lit(False)).alias("_candidate"),
     )
     by_day = Window.partitionBy("user_id").orderBy("d")
-    last7 = by_day.rangeBetween(-horizon_days, -1)
+    last7 = by_day.rangeBetween(-window_days, -1)
     last1 = by_day.rangeBetween(-1, -1)
     before = by_day.rangeBetween(Window.unboundedPreceding, -1)
     active = (F.col("pv") + F.col("fav") + F.col("cart") + F.col("buy") > 0).cast("int")
@@ -154,6 +155,7 @@ def daily_user_rows(valid: DataFrame, horizon_days: int = 7, cfg: JobConfig = DE
         F.coalesce(F.sum("pv").over(last1), F.lit(0)).alias("pv_1d"),
         F.coalesce(F.sum("cart").over(last1), F.lit(0)).alias("cart_1d"),
         F.coalesce(F.sum("buy").over(before), F.lit(0)).alias("buy_before"),
+        (F.col("d") - F.max("_seen").over(before)).alias("days_since_active"),
         (F.col("buy") > 0).cast("double").alias("label"),
     )
     return rows.where("_candidate").select(

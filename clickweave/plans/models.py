@@ -28,7 +28,7 @@ def bot_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def buy_propensity_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-day buy probability per recently active user, scored on held-out later days."""
+    """Next-day buy probability per user seen before, scored on held-out later days."""
     rows = checkpoint(learning.daily_user_rows(core.deduplicated(spark, data_dir)))
     return learning.buy_propensity(rows)
 

@@ -53,3 +53,13 @@ def test_buy_propensity_beats_chance_on_held_out_days(spark, sf001):
     scored = models.buy_propensity_model_job(spark, sf001)
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(scored)
     assert auc > 0.65
+
+
+def test_users_stay_candidates_after_a_long_pause(spark):
+    # Made-up log: user 1 buys again after 20 days; user 2 is there on days 0, 10 and 20.
+    noon, day = 1511539200, 86400
+    events = [(1, 5, 1, "pv", noon), (1, 5, 1, "buy", noon + 20 * day),
+              *[(2, 6, 1, "pv", noon + d * day) for d in (0, 10, 20)]]
+    rows = learning.daily_user_rows(spark.createDataFrame(events, EVENT_SCHEMA)).orderBy("user_id", "day").collect()
+    assert [(r.user_id, r.days_since_active, r.pv_7d, r.label) for r in rows] == [
+        (1, 10, 0, 0.0), (1, 20, 0, 1.0), (2, 10, 0, 0.0), (2, 10, 0, 0.0)]
