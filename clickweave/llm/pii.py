@@ -110,16 +110,20 @@ class Field:
             self.labels[i:j] = KINDS.index(kind) + 1
             self.fixed[i:j] = True
         self.features = np.array([self._features(text[a:b]) for a, b in self.spans])
-        links, seen = [], {}
+        links, mentions = [], {}
         for i, (a, b) in enumerate(self.spans):
             if i and not text[self.spans[i - 1][1]:a].strip():
                 links.append((i - 1, i, 0))
             # Alike: the same token, or the same last seven digits however written.
             token, digits = text[a:b].lower(), "".join(DIGIT.findall(text[a:b]))
             for key in {token if len(token) > 3 else "", "#" + digits[-7:] if len(digits) >= 7 else ""} - {""}:
-                if key in seen:
-                    links.append((seen[key], i, 1))
-                seen[key] = i
+                mentions.setdefault(key, []).append(i)
+        for same in mentions.values():
+            links += [(a, b, 1) for a, b in zip(same, same[1:])]
+            # Evidence reaches each mention at once, not only from one to the next.
+            at = next((n for n, i in enumerate(same) if self.fixed[i]), None)
+            if at is not None:
+                links += [(same[at], i, 1) for n, i in enumerate(same) if abs(n - at) > 1 and not self.fixed[i]]
         self.links = np.array(links, int).reshape(-1, 3)
 
     @staticmethod
@@ -160,8 +164,11 @@ class Weights:
         self.links = np.maximum(self.links, 0)  # linked tokens attract or ignore each other
 
 
-def marginals(field: Field, weights: Weights, rounds: int = 30) -> np.ndarray:
-    """Label probabilities of each token, by loopy message passing with damping."""
+def marginals(field: Field, weights: Weights) -> np.ndarray:
+    """Label probabilities of each token, by loopy message passing until the messages settle.
+
+    Should they swing instead, ever smaller steps bring them to rest.
+    """
     own = field.features @ weights.tokens
     own[field.fixed] = -1e3
     own[field.fixed, field.labels[field.fixed]] = 0
@@ -171,7 +178,8 @@ def marginals(field: Field, weights: Weights, rounds: int = 30) -> np.ndarray:
     pull = np.exp(np.tile(weights.links[field.links[:, 2]], 2))[:, None]
     back = np.roll(np.arange(len(source)), len(source) // 2)  # the same link the other way
     messages = np.zeros((len(source), own.shape[1]))
-    for _ in range(rounds if len(source) else 0):
+    step, rounds = 0.5, 0
+    while len(source) and step > 1e-4:
         belief = own.copy()
         np.add.at(belief, target, messages)
         given = _softmax(belief[source] - messages[back])
@@ -179,7 +187,10 @@ def marginals(field: Field, weights: Weights, rounds: int = 30) -> np.ndarray:
         new -= new.max(axis=1, keepdims=True)
         if np.abs(new - messages).max() < 1e-4:
             break
-        messages = 0.5 * messages + 0.5 * new
+        messages += step * (new - messages)
+        rounds += 1
+        if rounds % (100 + len(field.spans)) == 0:  # time enough for a label to cross the text
+            step /= 2
     np.add.at(own, target, messages)
     return _softmax(own)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -60,6 +61,14 @@ def test_distant_mentions_are_labelled_alike(spark, sf001):
     assert pii.added_spans(clean, pii.base_spans(clean), weights) == []
 
 
+def test_evidence_reaches_every_mention():
+    weights = pii.Weights(np.zeros((0, 15)), np.zeros((0, 2, 5)), np.zeros(0, int))  # only links tell labels
+    weights.links[:] = 0, 6
+    text = "Call +14375550689 now. " + "Some words, then 5550689 again. " * 80
+    chance = pii.marginals(pii.Field(text, pii.base_spans(text)), weights)
+    assert (chance[:, pii.KINDS.index("phone") + 1] > 0.95).all()
+
+
 def test_odd_rows_and_redaction(make_docs):
     long = "9" * 200_000 + " " + "a" * 200_000 + "@"
     docs = make_docs([(1, None), (2, ""), (3, "mail a@b.co, ip 10.0.0.1!"), (3, "mail a@b.co, ip 10.0.0.1!"),
