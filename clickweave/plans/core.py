@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickweave.config import DEFAULT, JobConfig
 from clickweave.operators import anomaly, cleaning, dedup, funnel, sessions
 from clickweave.schema import EVENT_SCHEMA, SESSIONIZED_COLUMNS, SESSIONIZED_SCHEMA
-from clickweave.sources.tables import output_path, read_log, read_table
+from clickweave.sources.tables import fresh_path, read_log, read_table
 
 # Shared SQL steps: valid events, then one row per key with the smallest category.
 VALID_EVENTS_CTE = """
@@ -138,7 +138,7 @@ DEDUP_EVENTS_SQL = "WITH " + DEDUP_EVENTS_CTE + " SELECT * FROM dedup"
 
 def dedup_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated valid events, written as Parquet and read back."""
-    return write_events(deduplicated(spark, data_dir), output_path(spark, "dedup_events"))
+    return write_events(deduplicated(spark, data_dir), fresh_path(spark, "dedup_events"))
 
 
 # dedup_stats ----------------------------------------------------------------
@@ -188,9 +188,9 @@ def sessionized(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) ->
 
 def sessionize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessionized events with global session ids, written ordered by user and time."""
-    dedup_df = write_events(deduplicated(spark, data_dir), output_path(spark, "sessionize", "dedup"))
+    dedup_df = write_events(deduplicated(spark, data_dir), fresh_path(spark, "sessionize"))
     ordered = sessions.order_for_write(sessions.sessionize(dedup_df, DEFAULT))
-    return write_events(ordered, output_path(spark, "sessionize", "sessions")).select(
+    return write_events(ordered, fresh_path(spark, "sessionize")).select(
         *SESSIONIZED_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from clickweave.operators import dedup, funnel, sessions
 from clickweave.plans import core
 from clickweave.schema import EVENT_COLUMNS, EVENT_SCHEMA, KEY_COLUMNS, SESSIONIZED_COLUMNS
 from clickweave.sources import versioned
-from clickweave.sources.tables import output_path, read_table
+from clickweave.sources.tables import fresh_path, read_table
 
 STREAM_VALID_CTE = """
 svalid AS (
@@ -48,7 +48,7 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys):
     return cond
 
 
-def insert_new_events(table: str, source: DataFrame, tag: str) -> int:
+def insert_new_events(table: str, source: DataFrame) -> int:
     """Append source events whose key the table lacks; returns rows added.
 
     The table is partitioned by business day. The source is reduced to one
@@ -64,9 +64,8 @@ def insert_new_events(table: str, source: DataFrame, tag: str) -> int:
     current = spark.read.parquet(table).where(F.col("day").isin(days))
     keys = KEY_COLUMNS + ["day"]
     fresh = candidates.join(current.alias("t"), _null_safe_keys(candidates, current, keys), "left_anti")
-    staged = output_path(spark, "incremental_staging", tag)
-    fresh.select(*EVENT_COLUMNS, F.lit("stream").alias("source"), "day").write.mode("overwrite") \
-        .parquet(staged)
+    staged = fresh_path(spark, "incremental_staging")
+    fresh.select(*EVENT_COLUMNS, F.lit("stream").alias("source"), "day").write.parquet(staged)
     added = spark.read.parquet(staged)
     n = added.count()
     if n:
@@ -100,10 +99,10 @@ SELECT s.*, 'stream' FROM sdedup s WHERE NOT EXISTS (SELECT 1 FROM dedup d WHERE
 
 def merge_stream_into_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated log events plus stream events they lack, merged twice (idempotent)."""
-    table = output_path(spark, "merge_stream_into_events", "events")
+    table = fresh_path(spark, "merge_stream_into_events")
     write_event_table(core.deduplicated(spark, data_dir), table, "log")
-    for attempt in ("first", "again"):
-        insert_new_events(table, valid_stream_events(spark, data_dir), "merge_" + attempt)
+    for _ in range(2):
+        insert_new_events(table, valid_stream_events(spark, data_dir))
     return spark.read.parquet(table).select(*EVENT_COLUMNS, "source")
 
 
@@ -130,7 +129,7 @@ def upsert_flags(current: DataFrame, events: DataFrame) -> DataFrame:
 
 def upsert_user_stage_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user funnel flags from the log, updated in place with the stream (twice)."""
-    root = output_path(spark, "upsert_user_stage_flags", "flags")
+    root = fresh_path(spark, "upsert_user_stage_flags")
     versioned.write_next(funnel.user_stage_flags(core.valid_events(spark, data_dir)), root)
     for _ in range(2):
         current = versioned.read_current(spark, root)
@@ -164,7 +163,7 @@ def rebuild_day(table: str, events: DataFrame, day: datetime.date) -> None:
 
 def overwrite_day_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day-partitioned event table with one day rebuilt from log plus stream (twice)."""
-    table = output_path(spark, "overwrite_day_partition", "events_by_day")
+    table = fresh_path(spark, "overwrite_day_partition")
     core.deduplicated(spark, data_dir).withColumn("day", business_day("timestamp")) \
         .hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(table)
     both = core.valid_events(spark, data_dir).unionByName(valid_stream_events(spark, data_dir))
@@ -185,12 +184,11 @@ def incremental_sessionize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     one new event can shift every later global session id. A repeated update
     inserts nothing and rebuilds the same table.
     """
-    events_table = output_path(spark, "incremental_sessionize", "dedup")
-    sessions_root = output_path(spark, "incremental_sessionize", "sessions")
+    events_table, sessions_root = (fresh_path(spark, "incremental_sessionize") for _ in range(2))
     write_event_table(core.deduplicated(spark, data_dir), events_table, "log")
     new = stream_events(spark, data_dir).where(is_valid_event(DEFAULT))
     for attempt in ("first", "again"):
-        added = insert_new_events(events_table, new, "sessionize_" + attempt)
+        added = insert_new_events(events_table, new)
         # The event table was just written, so the first pass always cuts it anew.
         if added or attempt == "first":
             dedup_df = spark.read.parquet(events_table).select(*EVENT_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.sources import landing
-from clickweave.sources.tables import output_path, read_table
+from clickweave.sources.tables import fresh_path, read_table
 
 # Line validation in SQL: five comma fields, outer quotes dropped, integer
 # fields empty or a signed 64-bit decimal.
@@ -65,16 +65,15 @@ def csv_scan_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parsed = _parsed(spark, data_dir)
     refused = landing.refused_files(parsed)
-    refused.write.mode("overwrite").parquet(output_path(spark, "csv_scan_strict", "refused_files"))
-    refused_back = spark.read.parquet(output_path(spark, "csv_scan_strict", "refused_files"))
-    return landing.strict_rows(parsed, refused_back)
+    listed = fresh_path(spark, "csv_scan_strict")
+    refused.write.parquet(listed)
+    return landing.strict_rows(parsed, spark.read.parquet(listed))
 
 
 def csv_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line validated; well-formed rows and malformed lines written apart."""
     parsed = _parsed(spark, data_dir)
-    events = output_path(spark, "csv_quarantine", "events")
-    quarantine = output_path(spark, "csv_quarantine", "quarantine")
+    events, quarantine = fresh_path(spark, "csv_quarantine"), fresh_path(spark, "csv_quarantine")
     landing.write_quarantine(parsed, events, quarantine)
     good = spark.read.parquet(events).select(
         "*", F.lit(False).alias("is_malformed"), F.lit(None).cast("string").alias("raw_line"))

@@ -9,7 +9,7 @@ from clickweave.operators import anomaly, blocklist, estimates, sessions, tuning
 from clickweave.plans import core
 from clickweave.plans.analytics import DAY_SQL
 from clickweave.sources import versioned
-from clickweave.sources.tables import output_path, read_log, read_table
+from clickweave.sources.tables import fresh_path, read_log, read_table, stored_path
 
 # -- sweeps -------------------------------------------------------------------
 
@@ -125,12 +125,15 @@ def blocklist_current_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocklist_merge_detected_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge detected abnormal users into the blocklist table (twice, idempotently)."""
-    root = output_path(spark, "blocklist_merge_detected", "blocklist")
+    """Merge detected abnormal users into the blocklist table (twice, idempotently).
+
+    The table belongs to ``data_dir`` and lasts: a later process finds it and extends it.
+    """
+    root = stored_path(spark, data_dir, "blocklist_merge_detected")
     listings = read_table(spark, data_dir, "blocked_users")
     dedup_df = core.deduplicated(spark, data_dir)
     detected = anomaly.abnormal_users(anomaly.abnormal_sessions(anomaly.scoped_sessions(dedup_df)))
-    detected_path = output_path(spark, "blocklist_merge_detected", "detected")
+    detected_path = fresh_path(spark, "blocklist_merge_detected")
     detected.write.mode("overwrite").parquet(detected_path)
     for _ in range(2):
         current = versioned.read_current(spark, root)

@@ -15,7 +15,7 @@ from clickweave.operators import cleaning, sessions
 from clickweave.plans import core
 from clickweave.schema import EVENT_COLUMNS
 from clickweave.sources import sinks
-from clickweave.sources.tables import output_path, read_log
+from clickweave.sources.tables import fresh_path, read_log
 
 _LOG = "SELECT user_id, item_id, category_id, behavior_type, \"timestamp\" FROM behavior_log"
 
@@ -53,7 +53,7 @@ UNION_PARTITIONS_SQL = core.CLEAN_EVENTS_SQL
 
 
 def _staged(spark: SparkSession, data_dir: str, job: str) -> str:
-    folder = output_path(spark, job, "staged")
+    folder = fresh_path(spark, job)
     sinks.write_partitioned_events(core.valid_events(spark, data_dir), folder)
     return folder
 
@@ -97,7 +97,7 @@ def session_seq_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessionized events written sorted by user and time, read back in file order."""
-    folder = output_path(spark, "sort_events", "sessions")
+    folder = fresh_path(spark, "sort_events")
     ordered = sessions.order_for_write(sessions.sessionize(core.deduplicated(spark, data_dir)))
     ordered.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder).select(*EVENT_COLUMNS, "timediff", "is_new_session",

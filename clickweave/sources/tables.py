@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -15,6 +16,7 @@ from clickweave.schema import (
     RAW_LINE_SCHEMA,
     STREAM_SCHEMA,
 )
+from clickweave.sources import files
 
 # Fixed schemas of the input tables; reads never infer a schema.
 TABLE_SCHEMAS = {
@@ -66,8 +68,7 @@ def workspace_root(spark: SparkSession) -> str:
     return root
 
 
-# Every process writes under its own run folder, so a job only ever replaces
-# tables that this same run wrote.
+# Every process writes under its own run folder.
 RUN_ID = time.strftime("%Y%m%d-%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -76,6 +77,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(workspace_root(spark), "clickweave", RUN_ID, *parts)
 
 
+def fresh_path(spark: SparkSession, job: str) -> str:
+    """A folder of its own for one call of ``job``, so that earlier results stay readable."""
+    return output_path(spark, job, uuid.uuid4().hex)
+
+
+def stored_path(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where ``job`` keeps what later processes need, for the tables in ``data_dir``."""
+    folder = hashlib.sha256(files.qualified(spark, data_dir).encode()).hexdigest()[:16]
+    return os.path.join(workspace_root(spark), "clickweave", "stored", job, folder)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable checkpoint under the shared workspace, computed once.
 

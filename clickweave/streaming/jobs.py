@@ -10,7 +10,6 @@ back from those tables.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from clickweave.config import DEFAULT
 from clickweave.operators import sessions
 from clickweave.schema import EVENT_COLUMNS, KEY_COLUMNS
-from clickweave.sources.tables import output_path
+from clickweave.sources.tables import fresh_path
 from clickweave.streaming import arrivals as A
 
 STREAM_COLUMNS = ["seq_no", "arrival_ts", "collector", *EVENT_COLUMNS]
@@ -89,7 +88,7 @@ def _new_only(handler, root: str):
 
 def _run(spark: SparkSession, data_dir: str, job: str, handler, dedup: bool = True):
     """Stream the arrivals through ``handler`` twice (start, then restart)."""
-    root = output_path(spark, job, uuid.uuid4().hex)
+    root = fresh_path(spark, job)
     write = _new_only(handler(root), root) if dedup else handler(root)
     for _ in range(2):
         A.run_until_caught_up(A.read_arrivals(spark, data_dir), write, os.path.join(root, "_checkpoint"))
@@ -107,7 +106,7 @@ def ingest(spark: SparkSession, folder: str, root: str, pattern: str | None = No
 
 def stream_ingest_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct message appended once to an event table, across restarts."""
-    root = output_path(spark, "stream_ingest_dedup", uuid.uuid4().hex)
+    root = fresh_path(spark, "stream_ingest_dedup")
     ingest(spark, data_dir, root)
     return ingest(spark, data_dir, root)
 
@@ -267,7 +266,7 @@ def stream_running_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot plus those arrivals, so the work per batch follows the batch,
     not the stream so far.
     """
-    root = output_path(spark, "stream_running_funnel", uuid.uuid4().hex)
+    root = fresh_path(spark, "stream_running_funnel")
     for _ in range(2):
         run_running_funnel(spark, data_dir, root)
     return latest_funnel_snapshot(spark, root)
@@ -365,7 +364,7 @@ def run_stream_sessions(spark: SparkSession, folder: str, root: str, pattern: st
 
 def stream_session_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user 30-minute-gap sessions over all valid messages, late ones included."""
-    root = output_path(spark, "stream_session_windows", uuid.uuid4().hex)
+    root = fresh_path(spark, "stream_session_windows")
     for _ in range(2):
         run_stream_sessions(spark, data_dir, root)
     return current_stream_sessions(spark, root)
@@ -413,7 +412,7 @@ def stream_bot_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     A session that grows or joins another keeps its alert: one whose start
     lies inside the session stands for it.
     """
-    root = output_path(spark, "stream_bot_alerts", uuid.uuid4().hex)
+    root = fresh_path(spark, "stream_bot_alerts")
     for _ in range(2):
         run_bot_alerts(spark, data_dir, root)
     return alerted_sessions(spark, root)

@@ -7,9 +7,10 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from clickweave.operators.timings import JOB_GROUPS
-from clickweave.plans import etl
+from clickweave.plans import core, etl, incremental, ingest, primitives, runs
 from clickweave.plans.incremental import incremental_sessionize_job
 from clickweave.plans.monitoring import blocklist_merge_detected_job
 from clickweave.sources.landing import parse_lines
@@ -61,3 +62,16 @@ def test_stages_name_their_spark_jobs(spark, sf0001):
     etl.run_etl(spark, read_log(spark, sf0001), root)
     assert all(len(tracker.getJobIdsForGroup(group)) > n for group, n in before.items())
     assert spark.sparkContext.getLocalProperty("spark.jobGroup.id") is None
+
+
+@pytest.mark.parametrize("job", [
+    core.dedup_events_job, core.sessionize_job, primitives.sort_events_job, primitives.select_behavior_job,
+    primitives.union_partitions_job, runs.partitioned_sink_job, runs.funnel_csv_export_job,
+    runs.metrics_json_export_job, ingest.csv_scan_strict_job, ingest.csv_quarantine_job,
+    incremental.merge_stream_into_events_job, incremental.overwrite_day_partition_job,
+], ids=lambda job: job.__name__)
+def test_a_result_stays_readable_after_the_next_call(spark, sf0001, odd_dir, job):
+    first = job(spark, sf0001)
+    rows = first.count()
+    job(spark, odd_dir)
+    assert len(first.collect()) == rows > 0
