@@ -196,11 +196,9 @@ def incremental_sessionize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned.read_current(spark, sessions_root).select(*SESSIONIZED_COLUMNS)
 
 
-INCREMENTAL_SESSIONIZE_SQL = core.SESSIONIZE_SQL.replace(
-    "FROM behavior_log",
-    "FROM (SELECT user_id, item_id, category_id, behavior_type, \"timestamp\" FROM behavior_log "
+LOG_AND_STREAM_SQL = (
+    "(SELECT user_id, item_id, category_id, behavior_type, \"timestamp\" FROM behavior_log "
     "UNION ALL SELECT user_id, item_id, category_id, behavior_type, \"timestamp\" FROM "
-    "(SELECT DISTINCT * FROM behavior_stream))",
+    "(SELECT DISTINCT * FROM behavior_stream))"
 )
-
-
+INCREMENTAL_SESSIONIZE_SQL = core.SESSIONIZE_SQL.replace("FROM behavior_log", "FROM " + LOG_AND_STREAM_SQL)

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
@@ -53,6 +54,12 @@ def data_file_bytes(spark: SparkSession, folder: str) -> int:
     return total
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files lie directly in ``folder``; 0 when it doesn't exist."""
+    fs, p = _fs_and_path(spark, folder)
+    return sum(s.isFile() for s in fs.listStatus(p)) if fs.exists(p) else 0
+
+
 def input_identity(df) -> str:
     """Names what ``df`` reads now: its files with sizes and times, else its plan.
 
@@ -87,6 +94,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small UTF-8 text file unless it exists; tells whether it was written."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+    except Py4JJavaError as e:
+        if "FileAlreadyExists" in str(e.java_exception):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a small UTF-8 text file, or None when it does not exist."""
     fs, p = _fs_and_path(spark, path)

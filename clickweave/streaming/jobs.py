@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.config import DEFAULT
@@ -303,10 +303,10 @@ SESSION_SCHEMA = "user_id bigint, session_start bigint, session_end bigint, even
 ALERT_SCHEMA = "user_id bigint, behavior_type string, session_start bigint, batch_id bigint"
 
 
-def merge_sessions(parts: DataFrame, scope: tuple[str, ...], gap: int) -> DataFrame:
+def merge_sessions(parts: DataFrame, scope: tuple[str, ...], gap: int, **more: Column) -> DataFrame:
     """Sessions joined wherever at most ``gap`` seconds lie between them.
 
-    A scope has at most one session per ``gap`` seconds, so a window over its
+    ``more`` names further aggregates of the joined ones. A scope has at most one session per ``gap`` seconds, so a window over its
     sessions is bounded by time, not by the number of events.
     """
     in_order = Window.partitionBy(*scope).orderBy("session_start", "session_end")
@@ -317,8 +317,8 @@ def merge_sessions(parts: DataFrame, scope: tuple[str, ...], gap: int) -> DataFr
         .withColumn("_number", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*scope, "_number")
         .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-             F.sum("events").alias("events"))
-        .select(*scope, "session_start", "session_end", "events")
+             F.sum("events").alias("events"), *[column.alias(name) for name, column in more.items()])
+        .select(*scope, "session_start", "session_end", "events", *more)
     )
 
 

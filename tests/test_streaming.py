@@ -8,9 +8,13 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_rows, duckdb_frame
+
 from clickweave.streaming import arrivals as A
+from clickweave.streaming import final_events, session_updates
 from clickweave.streaming.jobs import (
     MESSAGE_SCHEMA,
     alerted_sessions,
@@ -113,3 +117,32 @@ def test_stream_sessions_across_landing_files(spark, sf001):
         pq.write_table(piece, os.path.join(landing, f"part-{i:03d}.parquet"))
         run_stream_sessions(spark, landing, root, pattern="part-*.parquet")
     assert_same_rows(current_stream_sessions(spark, root), duckdb_frame(sf001, STREAM_SESSION_WINDOWS_SQL))
+
+
+@pytest.mark.parametrize("run,read,sql", [
+    (final_events.run_final_events, final_events.read_final_events, final_events.STREAM_FINAL_EVENTS_SQL),
+    (session_updates.run_session_updates, session_updates.read_updates, session_updates.STREAM_SESSION_UPDATES_SQL),
+], ids=["final events", "session updates"])
+def test_stopping_at_any_message_changes_nothing(spark, sf0001, run, read, sql):
+    """The first third lands after the second."""
+    landing = tempfile.mkdtemp(prefix="clickweave-arrivals-")
+    root = tempfile.mkdtemp(prefix="clickweave-stream-")
+    pieces = _split_stream(sf0001, 3)
+    for i in (1, 0, 2):
+        pq.write_table(pieces[i], os.path.join(landing, f"part-{i}.parquet"))
+        run(spark, landing, root, pattern="part-*.parquet")
+    assert_same_rows(read(spark, root), duckdb_frame(sf0001, sql))
+
+
+def test_events_of_a_user_who_turns_abnormal_are_withdrawn(spark):
+    """Made-up messages: user 7 views every half hour for nine hours, with one gap that a late message closes."""
+    landing = tempfile.mkdtemp(prefix="clickweave-arrivals-")
+    root = tempfile.mkdtemp(prefix="clickweave-final-")
+    start = 1511000000
+    times = [start + 1800 * i for i in range(19)]
+    for n, (user, own) in enumerate([(7, times[:9] + times[10:]), (8, times[:2]), (7, times[9:10])]):
+        rows = [(100 * n + i, datetime.datetime(2017, 11, 20, n), "c", user, i, 1, "pv", t) for i, t in enumerate(own)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"part-{n}.parquet"))
+        final_events.run_final_events(spark, landing, root, pattern="part-*.parquet/*.parquet")
+        users = {r["user_id"] for r in final_events.read_final_events(spark, root).collect()}
+        assert users == [{7}, {7, 8}, {8}][n]
