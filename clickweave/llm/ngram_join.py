@@ -38,6 +38,8 @@ HASHES = BANDS * BAND_ROWS
 STEP = 10           # MinHash values compared at a time
 TOLERANCE = 1e-6    # posterior probability below which a pair is dropped
 BLOCK = 1000        # nodes of a group held side by side
+BLOCK_CHARS = 32_000_000  # and their characters
+FILTER_BITS = 1 << 24
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 2**63, HASHES, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
@@ -88,7 +90,8 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 keys.append([])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["node"], pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "node", "bands"])
+            [batch["doc_id"], batch["node"], batch["chars"], pa.array(keys, pa.list_(pa.int64()))],
+            ["doc_id", "node", "chars", "bands"])
 
 
 def node() -> Column:
@@ -170,6 +173,20 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([links[i] for i in found], pa.int64())], ["a", "b", "links"])
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """All rows whose ``keys`` occur in ``wanted``, and few others.
+
+    A Bloom filter of fixed size, as a table of 64-bit words: at most
+    FILTER_BITS / 64 rows, so it can always be broadcast. When it fills up,
+    more rows pass than needed, but none is lost.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    word, mask = F.shiftright("bit", 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit") % 64)
+    words = wanted.select(bit.alias("bit")).groupBy(word.alias("word")).agg(F.bit_or(mask).alias("mask"))
+    return (rows.withColumn("bit", bit).withColumn("word", word).join(F.broadcast(words), "word")
+            .where(F.col("mask").bitwiseAND(mask) != 0).select(*rows.columns))
+
+
 def similarity_classes(docs: DataFrame) -> DataFrame:
     """doc_id, node, root, class_id and n_links of every row of ``docs``.
 
@@ -180,9 +197,11 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     Other columns are ignored; an empty table gives an empty result.
     """
     keyed = written(
-        docs.select(F.col("doc_id").cast("bigint"), node().alias("node"), text_or_empty().alias("text"))
-        .mapInArrow(_band_keys, "doc_id bigint, node binary, bands array<bigint>"), "bands")
-    copies = keyed.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+        docs.select(F.col("doc_id").cast("bigint"), node().alias("node"), text_or_empty().alias("text"),
+                    F.length(text_or_empty()).cast("bigint").alias("chars"))
+        .mapInArrow(_band_keys, "doc_id bigint, node binary, chars bigint, bands array<bigint>"), "bands")
+    copies = keyed.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"),
+                                       F.max("chars").alias("chars"))
 
     # Short ids suffice here: two nodes that share one only share a candidate group.
     short_id = F.xxhash64("node").alias("b")
@@ -192,11 +211,14 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     groups = components(bands.join(shared, "band").select("a", "b")).withColumnRenamed("node", "b")
     candidates = written(groups.join(copies.select("*", short_id), "b").drop("b"), "candidates")
 
-    sizes = candidates.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = candidates.groupBy("root").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("chars") / BLOCK_CHARS), F.lit(1)).cast("int").alias("blocks"))
     placed = (candidates.join(sizes, "root")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
-    texts = (docs.select(F.col("doc_id").cast("bigint").alias("first_id"), node().alias("node"),
-                         text_or_empty().alias("text"))
+    # One row of each candidate text has to move; nearly all others stay where they are.
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("first_id"), node().alias("node"),
+                       text_or_empty().alias("text"))
+    texts = (likely_among(rows, candidates, ["node", "first_id"])
              .join(placed.withColumnRenamed("first_id", "id"), "node")
              .where(F.col("first_id").eqNullSafe(F.col("id")))
              .groupBy("node", "root", "block", "blocks", "copies").agg(F.first("text").alias("text")))
@@ -212,7 +234,7 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
 
     classes = components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    classed = (copies.join(classes, "node", "left").join(counts, "node", "left")
+    classed = (copies.drop("chars").join(classes, "node", "left").join(counts, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
     ids = classed.groupBy("root").agg(F.min("first_id").alias("class_id"))
     return (keyed.select("doc_id", "node").join(classed.join(ids, "root"), "node")
