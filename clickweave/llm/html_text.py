@@ -9,12 +9,16 @@ other parts along that path belong to the article too.
 Parts whose tag, role, class or id tells of navigation, notices or readers'
 comments are left out first. Such names also occur on wrappers around the whole
 page ("has-sidebar"), so a part that holds the article or most of the page's text is
-judged by its density like any other.
+judged by its density like any other. Inside an article element a class or id
+never decides alone: a part named only like an advert or notice has to be
+denser than the article, and one whose name has other words too ("related
+work") goes only when most of it is links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -41,7 +45,8 @@ SIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner
 # Readers' comments can outweigh the article, and each may be an article element.
 COMMENT_WORDS = frozenset("comment comments disqus".split())
 # What an element's names say about it.
-PLAIN, WRAPPER_OR_SIDE, SIDE, COMMENTS = range(4)
+PLAIN, WRAPPER_OR_SIDE, SIDE, COMMENTS, LIKE_A_SIDE, PARTLY_LIKE_A_SIDE = range(6)
+DENSER = 2  # how much denser than its article a part named like an advert has to be
 # A start tag that ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -64,6 +69,7 @@ class Page(HTMLParser):
         self.article = [False]  # an article or main element that is no comment
         self.frame = [0]       # the article or main element that it is or lies in
         self.open = [0]
+        self.n_open: Counter[str] = Counter()  # by tag, so that stray end tags cost nothing
         self.block = 0
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self.feed(html)
@@ -92,6 +98,7 @@ class Page(HTMLParser):
         self.article.append(framing and not self.never[-1] and not COMMENT_WORDS & _words(values))
         self.frame.append(len(self.tags) - 1 if framing else self.frame[self.open[-1]])
         self.open.append(len(self.tags) - 1)
+        self.n_open[tag] += 1
 
     def _named(self, tag: str, attrs: dict[str, str | None]) -> int:
         words = _words(attrs)
@@ -103,7 +110,13 @@ class Page(HTMLParser):
             return COMMENTS
         # An article's own header holds its title.
         header = (tag == "header" or "header" in words) and not self.frame[self.open[-1]]
-        return WRAPPER_OR_SIDE if header or tag == "form" or (tag != "header" and words & SIDE_WORDS) else PLAIN
+        if header or tag == "form":
+            return WRAPPER_OR_SIDE
+        if tag == "header" or not words & SIDE_WORDS:
+            return PLAIN
+        if not self.frame[self.open[-1]]:
+            return WRAPPER_OR_SIDE
+        return LIKE_A_SIDE if words - {""} <= SIDE_WORDS else PARTLY_LIKE_A_SIDE
 
     def _around(self, i: int) -> set[int]:
         """The elements that an element lies in."""
@@ -116,12 +129,12 @@ class Page(HTMLParser):
     def _sides(self) -> list[bool]:
         """Each element's ``side``: names count unless the element is a wrapper around the article."""
         n = len(self.tags)
-        chars = [0] * n  # outside links
+        chars, links, tags = [0] * n, [0] * n, [1] * n  # outside links, in links, elements
         for i, _, text in self.texts:
-            if not self.linked[i]:
-                chars[i] += len(text.strip())
+            (links if self.linked[i] else chars)[i] += len(text.strip())
         for i in range(n - 1, 0, -1):
-            chars[self.parents[i]] += chars[i]
+            for counts in (chars, links, tags):
+                counts[self.parents[i]] += counts[i]
         # The longest article or main element, and the page's title.
         article = max((i for i in range(n) if self.article[i]), key=chars.__getitem__, default=0)
         title = next((i for i in range(n) if self.tags[i] == "h1" and not self.never[i]), 0)
@@ -131,10 +144,14 @@ class Page(HTMLParser):
             side = [False]
             for i in range(1, n):
                 up = self.parents[i]
-                most = 2 * chars[i] > chars[self.frame[up]]
+                frame = self.frame[up]
+                most = 2 * chars[i] > chars[frame]
                 judged_by_density = (
                     named[i] == PLAIN
                     or named[i] == WRAPPER_OR_SIDE and (most or i in around)
+                    or named[i] == LIKE_A_SIDE and (
+                        most or i in around or chars[i] * tags[frame] >= DENSER * chars[frame] * tags[i] > 0)
+                    or named[i] == PARTLY_LIKE_A_SIDE and chars[i] >= links[i]
                     or named[i] == SIDE and most and (i in around or not article)
                     or named[i] == COMMENTS and (i in around or most and i in titled))
                 side.append(side[up] or self.never[i] or not judged_by_density)
@@ -147,9 +164,12 @@ class Page(HTMLParser):
         return side
 
     def _end(self, tag: str, stop: tuple[str, ...] = ()) -> None:
+        if not self.n_open[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[at]]
             if name == tag:
+                self.n_open.subtract(self.tags[i] for i in self.open[at:])
                 del self.open[at:]
                 return
             if name in stop or (tag in INLINE and name not in INLINE):

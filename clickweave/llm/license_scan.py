@@ -1,10 +1,12 @@
 """Licence recognition from sentences: known sentences first, then rules over their order.
 
 A text is split into sentences, each normalised to lower-case words. Sentences
-of known licence texts have an identifier; a document's identifiers, in text
-order, are matched against ordered rules, so a licence counts only when its
-sentences stand in the right order, with at most other licence sentences in
-between.
+of known licence texts have an identifier, and so have sentences that only name
+a licence ("Distributed under the MIT license.") and SPDX lines. A document's
+identifiers, in text order, are matched against ordered rules, so a licence
+counts only when its sentences stand in the right order, with at most other
+licence sentences in between. One pass over the identifiers follows how far
+each rule has got, so time grows with the text.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 
 from clickweave.llm.tables import documents, text_or_empty
 
+LGPL_TERMS = ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+              "published by the Free Software Foundation")
 GPL_TERMS = ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
              "by the Free Software Foundation")
 
@@ -51,6 +55,11 @@ SENTENCES = (
     ("gpl-terms", GPL_TERMS + ";"),
     ("gpl3-version", "either version 3 of the License, or (at your option) any later version."),
     ("gpl2-version", "either version 2 of the License, or (at your option) any later version."),
+    ("gpl-free", "This library is free software:"),
+    ("lgpl-terms", LGPL_TERMS + ";"),
+    ("lgpl3-terms", LGPL_TERMS + ", either version 3 of the License, or (at your option) any later version."),
+    ("lgpl21-version", "either version 2.1 of the License, or (at your option) any later version."),
+    ("gpl-useful", "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"),
     ("gpl-useful", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"),
     ("gpl-no-warranty", "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."),
     ("bsd-grant", "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -73,6 +82,31 @@ SENTENCES = (
     ("cc0-ref", "This work is marked with CC0 1.0."),
 )
 
+# How statements and SPDX lines name licences, as normalised words.
+NAMES = {
+    "mit": "MIT", "isc": "ISC", "unlicense": "Unlicense", "zlib": "Zlib", "wtfpl": "WTFPL",
+    "apache": "Apache-2.0", "apache 2": "Apache-2.0", "apache 2 0": "Apache-2.0",
+    "apache license 2 0": "Apache-2.0", "apache license version 2 0": "Apache-2.0",
+    "bsd 2 clause": "BSD-2-Clause", "simplified bsd": "BSD-2-Clause",
+    "bsd 3 clause": "BSD-3-Clause", "3 clause bsd": "BSD-3-Clause", "new bsd": "BSD-3-Clause",
+    "gpl 2 0": "GPL-2.0", "gpl v2": "GPL-2.0", "gplv2": "GPL-2.0", "gnu general public license version 2": "GPL-2.0",
+    "gpl 3 0": "GPL-3.0", "gpl v3": "GPL-3.0", "gplv3": "GPL-3.0", "gnu general public license version 3": "GPL-3.0",
+    "gnu gpl v3": "GPL-3.0", "gnu general public license v3 0": "GPL-3.0",
+    "lgpl 2 1": "LGPL-2.1", "gnu lesser general public license version 2 1": "LGPL-2.1",
+    "lgpl 3 0": "LGPL-3.0", "gnu lesser general public license version 3": "LGPL-3.0",
+    "agpl 3 0": "AGPL-3.0", "gnu affero general public license version 3": "AGPL-3.0",
+    "mpl 2 0": "MPL-2.0", "mozilla public license 2 0": "MPL-2.0", "mozilla public license version 2 0": "MPL-2.0",
+    "cc by 4 0": "CC-BY-4.0", "creative commons attribution 4 0 international": "CC-BY-4.0",
+    "cc by sa 4 0": "CC-BY-SA-4.0", "creative commons attribution sharealike 4 0 international": "CC-BY-SA-4.0",
+    "cc by nc 4 0": "CC-BY-NC-4.0", "creative commons attribution noncommercial 4 0 international": "CC-BY-NC-4.0",
+    "cc0 1 0": "CC0-1.0", "cc0 1 0 universal": "CC0-1.0",
+}
+# A sentence that states a licence by name, in normalised words; the group is the name.
+STATEMENT = (r"^(?:(?:this|the) \S+ is )?(?:dual )?(?:licensed|released|distributed|published|available|provided) under "
+             r"(?:the terms of )?(?:the |an? )?(.+?)(?: licen[cs]e)?$")
+# An SPDX line becomes a sentence of its own; "-only" and "-or-later" don't change the licence.
+SPDX_LINE = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.-]+?)(?:-only|-or-later)?(?![A-Za-z0-9.-])"
+
 # Licences and the ordered sentence identifiers that establish each.
 RULES = (
     ("MIT", ("mit-ref",)),
@@ -85,6 +119,9 @@ RULES = (
     ("GPL-2.0", ("gpl2-ref",)),
     ("GPL-2.0", ("gpl-free", "gpl2-terms", "gpl-useful", "gpl-no-warranty")),
     ("GPL-2.0", ("gpl-free", "gpl-terms", "gpl2-version", "gpl-useful", "gpl-no-warranty")),
+    ("LGPL-2.1", ("gpl-free", "lgpl-terms", "lgpl21-version", "gpl-useful", "gpl-no-warranty")),
+    ("LGPL-3.0", ("gpl-free", "lgpl-terms", "gpl3-version", "gpl-useful", "gpl-no-warranty")),
+    ("LGPL-3.0", ("gpl-free", "lgpl3-terms", "gpl-useful", "gpl-no-warranty")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MPL-2.0", ("mpl-ref", "version-2")),
@@ -110,9 +147,20 @@ def normalised(sentence: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def _follows(identifiers: tuple[str, ...], longer: str | None = None) -> str:
-    """Pattern of a text of ``|``-framed identifiers that holds these in this order, without ``longer`` next."""
-    return r"\|" + r"\|(.*\|)?".join(identifiers) + r"\|" + (rf"(?!{longer}\|)" if longer else "")
+def _holds(sentences: Column, identifiers: tuple[str, ...], longer: str | None = None) -> Column:
+    """Whether the sentences hold these identifiers in this order, without ``longer`` next.
+
+    Counts how many identifiers have been met. Once all are, one more sentence
+    is awaited: if it is ``longer``, the last one doesn't count.
+    """
+    n, wanted = len(identifiers), F.array(*map(F.lit, identifiers))
+
+    def step(met: Column, sentence: Column) -> Column:
+        after_all = F.when(sentence == longer, n - 1).otherwise(n + 1) if longer else F.lit(n + 1)
+        return F.when(met > n, met).when(met == n, after_all).otherwise(
+            met + (F.get(wanted, met) == sentence).cast("int"))
+
+    return F.aggregate(sentences, F.lit(0), step) >= n
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -127,22 +175,32 @@ def scan(docs: DataFrame) -> DataFrame:
     known = F.create_map(*[x for name, wording in SENTENCES
                            for x in (normalised(F.lit(wording)), F.lit(name))])
 
+    names = F.create_map(*[F.lit(x) for name, licence in NAMES.items() for x in (name, f"is {licence}")])
+    text = F.when(F.contains(text_or_empty(), F.lit("SPDX-License-Identifier")),
+                  F.regexp_replace(text_or_empty(), SPDX_LINE, "\n\nspdx $1\n\n")).otherwise(text_or_empty())
+
     def identify(sentence: Column) -> Column:
         last_line = F.substring_index(sentence, "\n", -1)
+        words = normalised(sentence)
         return F.coalesce(
-            F.try_element_at(known, normalised(sentence)),
+            F.try_element_at(known, words),
+            F.when(F.contains(words, F.lit(" under ")) | F.startswith(words, F.lit("licensed under ")),
+                   F.try_element_at(names, F.regexp_extract(words, STATEMENT, 1))),
+            F.when(F.startswith(words, F.lit("spdx ")), F.try_element_at(names, F.substr(words, F.lit(6)))),
             F.when(F.contains(sentence, F.lit("\n")), F.try_element_at(known, normalised(last_line))),
             F.when(F.contains(F.lower(sentence), F.lit("endorse"))
                    & F.endswith(normalised(sentence), F.lit(NO_ENDORSEMENT)), F.lit("bsd-endorse")))
 
     found = docs.select(
         "doc_id",
-        F.array_compact(F.transform(F.split(text_or_empty(), SENTENCE_END), identify)).alias("sentences"))
-    framed = F.concat(F.lit("|"), F.array_join("sentences", "|"), F.lit("|"))
-    licenses = F.array(*[F.when(framed.rlike(_follows(ids, LONGER.get(name))), F.lit(name)) for name, ids in RULES])
+        F.array_compact(F.transform(F.split(text, SENTENCE_END), identify)).alias("sentences"))
+    rules = [F.when(_holds(F.col("sentences"), ids, LONGER.get(name)), F.lit(name)) for name, ids in RULES]
+    # What a sentence states by name needs no rule.
+    named = F.transform(F.filter("sentences", lambda s: F.startswith(s, F.lit("is "))), lambda s: F.substr(s, F.lit(4)))
+    licenses = F.concat(F.array_compact(F.array(*rules)), named)
     return found.select(
         "doc_id",
-        F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(F.array_compact(licenses))))
+        F.when(F.size("sentences") > 0, F.array_sort(F.array_distinct(licenses)))
         .otherwise(F.array().cast("array<string>")).alias("licenses"),
         "sentences",
         F.size("sentences").cast("bigint").alias("n_sentences"),

@@ -216,9 +216,8 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     placed = (candidates.join(sizes, "root")
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
     # One row of each candidate text has to move; nearly all others stay where they are.
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("first_id"), node().alias("node"),
-                       text_or_empty().alias("text"))
-    texts = (likely_among(rows, candidates, ["node", "first_id"])
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("first_id"), text_or_empty().alias("text"))
+    texts = (likely_among(rows, candidates, ["first_id"]).withColumn("node", node())
              .join(placed.withColumnRenamed("first_id", "id"), "node")
              .where(F.col("first_id").eqNullSafe(F.col("id")))
              .groupBy("node", "root", "block", "blocks", "copies").agg(F.first("text").alias("text")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pytest
 
@@ -71,6 +72,26 @@ def test_parts_beside_the_article_stay_out():
         assert main_text(page) == BODY_TEXT
 
 
+@pytest.mark.parametrize("part, stays", [
+    (f"<section class='related work'><h2>Related work</h2><p>{LONG}</p></section>", True),
+    (f"<div class=share-price><p>{LONG}</p></div>", True), ("<p class=ad-hoc>Made up on the spot.</p>", True),
+    ("<div class='related posts'>More: <a href=1>One long title</a> <a href=2>Another title</a></div>", False),
+    ("<div class=ad>Cheap shoes, this week only.</div>", False), (f"<div class=comments><p>{LONG}</p></div>", False),
+    (f"<nav>{LONG}</nav>", False), ("<div id=share><a href=1>Post</a></div>", False),
+])
+def test_names_inside_an_article_dont_decide_alone(part, stays):
+    text = main_text(f"<article>{BODY}{part}<p>The end.</p></article>")
+    assert text.startswith(BODY_TEXT) and text.endswith("The end.")
+    assert (len(text.splitlines()) > 5) == stays
+
+
+def test_broken_pages_take_time_in_proportion():
+    """A megabyte of elements that never end, among end tags of others."""
+    start = time.process_time()
+    assert main_text("<div></span></p></section>x" * 40_000).endswith("x")
+    assert time.process_time() - start < 10
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, 0), (1, "u", None, 0), (2, None, "<p>" * 20_000 + "deep", 1), (None, "v", "x " * 300_000, 2)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text long")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickweave.llm import exact_dedup, license_scan, quality_votes
@@ -198,3 +200,33 @@ def test_votes_keep_their_meaning_when_faults_are_rare():
     for junk in (100, 1_000, 20_000):
         quality = quality_votes.posteriors(clean | {"-++": junk})
         assert quality["-++"] < 0.5 < min(quality[p] for p in clean)
+
+
+@pytest.mark.parametrize("text, licenses", [
+    ("// SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]), ("SPDX-License-Identifier: LicenseRef-own", []),
+    ("Distributed under the MIT license.", ["MIT"]), ("Licensed under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+    ("Licensed under the ISC License.", ["ISC"]), ("It is not distributed under the MIT license.", []),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("""This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+Lesser General Public License for more details.""", ["LGPL-2.1"]),
+])
+def test_common_statements(make_docs, text, licenses):
+    assert license_scan.scan(make_docs([(1, text)])).first()["licenses"] == licenses
+
+
+def test_thousands_of_notices_in_one_text(make_docs):
+    """Twice as many notices take about twice the time, not eight times."""
+    bsd = {name: wording for name, wording in license_scan.SENTENCES if name.startswith("bsd")}
+    notice = "\n".join([*bsd.values(), f"Neither name may {license_scan.NO_ENDORSEMENT}.", ""])
+    start = time.monotonic()
+    row = license_scan.scan(make_docs([(1, notice * 4000)])).first()
+    assert row["licenses"] == ["BSD-3-Clause"] and row["n_sentences"] == 16_000
+    assert time.monotonic() - start < 60
