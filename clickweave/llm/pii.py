@@ -212,7 +212,13 @@ def added_spans(text: str, base: list[Span], weights: Weights) -> list[Span]:
         if i in joined and found and found[-1][0] == kind and found[-1][2] == field.spans[i - 1][1]:
             start = found.pop()[1]
         found.append((kind, start, end))
-    return found
+    return [span for span in found if _possible(text, *span)]
+
+
+def _possible(text: str, kind: str, start: int, end: int) -> bool:
+    """A whole card number has to pass its check digit; shortened mentions have none."""
+    digits = "".join(DIGIT.findall(text[start:end]))
+    return kind != "card" or len(digits) < 16 or luhn(digits)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

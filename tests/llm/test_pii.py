@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -69,6 +71,36 @@ def test_evidence_reaches_every_mention():
     assert (chance[:, pii.KINDS.index("phone") + 1] > 0.95).all()
 
 
+@pytest.mark.parametrize("text, loose", [
+    ("a@b.co 5550 x 12 x 5550 77", 0.001),  # links form a tree, so messages are exact
+    ("a@b.co 5550 12 5550 77", 0.1),        # and a loop
+])
+def test_probabilities_of_small_texts(text, loose):
+    """Against the sum over all labellings of the text."""
+    weights = pii.Weights(np.zeros((0, 15)), np.zeros((0, 2, 5)), np.zeros(0, int))
+    weights.tokens = np.random.default_rng(8).normal(0, 0.7, weights.tokens.shape)
+    weights.links[:] = 0.6, 1.1
+    field = pii.Field(text, pii.base_spans(text))
+    own = field.features @ weights.tokens
+    total = np.zeros_like(own)
+    for labels in itertools.product(range(own.shape[1]), repeat=len(own)):
+        labels = np.array(labels)
+        if (labels == field.labels)[field.fixed].all():
+            alike = labels[field.links[:, 0]] == labels[field.links[:, 1]]
+            score = own[np.arange(len(own)), labels].sum() + weights.links[field.links[:, 2]][alike].sum()
+            total[np.arange(len(own)), labels] += np.exp(score)
+    exact = total / total.sum(axis=1, keepdims=True)
+    assert np.abs(pii.marginals(field, weights) - exact).max() < loose
+
+
+def test_numbers_that_fail_the_check_digit_are_no_cards():
+    weights = pii.Weights(np.zeros((0, 15)), np.zeros((0, 2, 5)), np.zeros(0, int))
+    weights.links[:] = 0, 9
+    text = "Paid with 4111111111111111, not 5111111111111111, card 1111111."
+    added = pii.added_spans(text, pii.base_spans(text), weights)
+    assert [(k, text[a:b]) for k, a, b in added] == [("card", "1111111")]
+
+
 def test_odd_rows_and_redaction(make_docs):
     long = "9" * 200_000 + " " + "a" * 200_000 + "@"
     docs = make_docs([(1, None), (2, ""), (3, "mail a@b.co, ip 10.0.0.1!"), (3, "mail a@b.co, ip 10.0.0.1!"),
