@@ -21,7 +21,7 @@ from clickweave.operators.sessions import scope_columns, session_summary
 def scoped_sessions(dedup: DataFrame, cfg: JobConfig = DEFAULT, scope: str | None = None) -> DataFrame:
     """Session summaries in the detection scope, with the detection gap."""
     cols = scope_columns(scope or cfg.abnormal_scope)
-    return session_summary(dedup, cols, cfg.abnormal_gap_seconds, cfg.slice_seconds)
+    return session_summary(dedup, cols, cfg.abnormal_gap_seconds)
 
 
 def is_abnormal(cfg: JobConfig = DEFAULT, duration=None, min_events=None):

@@ -4,12 +4,12 @@ A session is a maximal run of a scope's events (a user, or a user and a
 behaviour type) in which consecutive events are at most ``gap`` seconds
 apart. The textbook plan, ``lag`` plus a running sum over
 ``Window.partitionBy(scope)``, sends every event of one account to one task,
-and one crawler account may hold a third of the log.
+and one crawler account may hold a third of the log. Sessions and their
+summaries therefore come from passes along ordered events (``ordered.py``).
 
-Where a session is cut depends on timestamps alone, so events are first
-counted per scope and second. That combines before the shuffle, and an hour
-then has at most 3,600 rows, however busy the account. The seconds are split
-into fixed time slices:
+:func:`slice_sessions` is for jobs that go on working with parts of a session.
+It counts events per scope and second, so an hour has at most 3,600 rows however
+busy the account, and splits the seconds into fixed time slices:
 
 1. Within each (scope, slice) a window finds the gap to the previous second
    with events and numbers the slice's *pieces*: runs that no gap above the
@@ -19,8 +19,6 @@ into fixed time slices:
    ``span / gap`` sessions, so the count is bounded by time, not volume.
 3. A window over each scope's pieces, in time order, decides whether a piece
    continues the previous piece's session and numbers the sessions.
-4. Events take their session from their second. The gap before a second
-   belongs to its first event; the others follow it at once.
 """
 
 from __future__ import annotations
@@ -32,9 +30,9 @@ from pyspark.sql import functions as F
 
 from clickweave.config import DEFAULT, JobConfig
 from clickweave.functions.expressions import slice_start
-from clickweave.operators.prefix import exclusive_prefix_sum
-from clickweave.schema import EVENT_COLUMNS, SESSIONIZED_COLUMNS
-from clickweave.sources.tables import checkpoint, workspace_root
+from clickweave.operators.ordered import activity_pieces, join_pieces, number_sessions
+from clickweave.schema import SESSIONIZED_COLUMNS
+from clickweave.sources.tables import checkpoint
 
 USER_SCOPE = ("user_id",)
 BEHAVIOR_SCOPE = ("user_id", "behavior_type")
@@ -49,16 +47,11 @@ def scope_columns(scope: str) -> tuple[str, ...]:
     raise ValueError(f"unknown session scope {scope!r}; use 'user' or 'behavior'")
 
 
-def _order_in_second(scope_cols) -> list[str]:
-    """What orders a scope's deduplicated events of one second; nulls come first."""
-    return ["item_id"] if "behavior_type" in scope_cols else ["behavior_type", "item_id"]
-
-
 @dataclass
 class SlicedSessions:
     """Intermediate results of the sliced sessionization."""
 
-    seconds: DataFrame  # per scope and second: _first event, _prev second, _slice and _piece
+    seconds: DataFrame  # per scope and second: _prev second, _slice and _piece
     pieces: DataFrame  # one row per piece, with session_seq and stitching info
     scope: tuple[str, ...]
 
@@ -80,10 +73,9 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
     in_slice = Window.partitionBy(*scope_cols, "_slice").orderBy("timestamp")
     running = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ts = F.col("timestamp")
-    first = [F.min(F.struct(*_order_in_second(scope_cols))).alias("_first")] if materialize else []
     marked = (
         events.groupBy(*scope_cols, "timestamp")
-        .agg(F.count(F.lit(1)).alias("_events"), *first,
+        .agg(F.count(F.lit(1)).alias("_events"),
              *[F.count_if(pred).alias(name) for name, pred in counts.items()])
         .withColumn("_slice", slice_start(ts, slice_seconds))
         .withColumn("_prev", F.lag("timestamp").over(in_slice))
@@ -121,87 +113,22 @@ def slice_sessions(events: DataFrame, scope_cols, gap: int,
     return SlicedSessions(marked, pieces, scope_cols)
 
 
-def session_summary(events: DataFrame, scope_cols, gap: int,
-                    slice_seconds: int = DEFAULT.slice_seconds,
-                    counts: dict | None = None) -> DataFrame:
+def session_summary(events: DataFrame, scope_cols, gap: int, counts: dict | None = None) -> DataFrame:
     """One row per session: first and last timestamp, events and duration.
 
     Columns: scope columns, ``session_seq`` (from 1 in time order within the
     scope), ``session_start``, ``session_end``, ``behavior_num``,
     ``session_duration``, plus one count per entry of ``counts``.
     """
-    sliced = slice_sessions(events, scope_cols, gap, slice_seconds, counts)
-    return summarize_pieces(sliced.pieces, sliced.scope, counts)
-
-
-def summarize_pieces(pieces: DataFrame, scope_cols, counts: dict | None = None) -> DataFrame:
-    """Sessions from the pieces of :func:`slice_sessions` (see :func:`session_summary`)."""
-    counts = counts or {}
-    scope_cols = tuple(scope_cols)
-    return (
-        pieces.groupBy(*scope_cols, "session_seq")
-        .agg(
-            F.min("_p_start").alias("session_start"),
-            F.max("_p_end").alias("session_end"),
-            F.sum("_p_events").alias("behavior_num"),
-            *[F.sum(name).alias(name) for name in counts],
-        )
-        .select(
-            *scope_cols,
-            "session_seq",
-            "session_start",
-            "session_end",
-            F.col("behavior_num").cast("long").alias("behavior_num"),
-            (F.col("session_end") - F.col("session_start")).alias("session_duration"),
-            *[F.col(name).cast("long").alias(name) for name in counts],
-        )
-    )
-
-
-def _on_events(events: DataFrame, sliced: SlicedSessions, heads: DataFrame) -> DataFrame:
-    """Events with the columns of their second and slice, and ``_leads``: is first in its second.
-
-    ``heads`` has what the first piece of each slice knows of the slice before.
-    """
-    scope = list(sliced.scope)
-    seconds = sliced.seconds.select(*scope, "timestamp", "_first", "_prev", "_slice", "_piece").join(
-        heads, [*scope, "_slice"])
-    leads = F.struct(*_order_in_second(scope)).eqNullSafe(F.col("_first"))
-    return events.join(seconds, [*scope, "timestamp"]).withColumn("_leads", leads)
-
-
-def assign_sessions(events: DataFrame, scope_cols, gap: int,
-                    slice_seconds: int = DEFAULT.slice_seconds) -> DataFrame:
-    """Each event with ``is_new_session`` and the ``session_seq`` of its session in its scope."""
-    workspace_root(events.sparkSession)
-    sliced = slice_sessions(events, scope_cols, gap, slice_seconds, materialize=True)
-    heads = sliced.pieces.where(F.col("_piece") == 1).select(
-        *sliced.scope, "_slice", F.col("session_seq").alias("_head_seq"),
-        F.col("_p_opens").alias("_head_opens"),
-    )
-    opens = F.when(F.col("_prev").isNull(), F.col("_head_opens")).otherwise(
-        F.col("timestamp") - F.col("_prev") > gap)
-    return _on_events(events, sliced, heads).select(
-        *events.columns,
-        (F.col("_leads") & opens).alias("is_new_session"),
-        (F.col("_head_seq") + F.col("_piece") - 1).alias("session_seq"),
-    )
+    in_order = events.orderBy("user_id", "timestamp")
+    return join_pieces(activity_pieces(in_order, scope_cols, gap, counts), scope_cols, gap, counts)
 
 
 def event_gaps(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Each event with its user's previous timestamp and the gap to it (null on the first).
-
-    The previous event of a slice's first event is the last event of the
-    user's previous non-empty slice, which its first piece records.
-    """
-    workspace_root(dedup.sparkSession)
-    sliced = slice_sessions(dedup, USER_SCOPE, cfg.gap_seconds, cfg.slice_seconds, materialize=True)
-    heads = sliced.pieces.where(F.col("_piece") == 1).select(
-        "user_id", "_slice", (F.col("_p_start") - F.col("_gap_before")).alias("_head_prev"))
-    prev = F.when(F.col("_leads"), F.coalesce("_prev", "_head_prev")).otherwise(F.col("timestamp"))
-    return _on_events(dedup, sliced, heads).select(
-        "user_id", "item_id", "behavior_type", "timestamp", prev.alias("prev_timestamp"),
-        (F.col("timestamp") - prev).alias("timediff"))
+    """Each event with its user's previous timestamp and the gap to it (null on the first)."""
+    return number_sessions(dedup, cfg.gap_seconds).select(
+        "user_id", "item_id", "behavior_type", "timestamp",
+        (F.col("timestamp") - F.col("timediff")).alias("prev_timestamp"), "timediff")
 
 
 def gap_counts(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -209,68 +136,19 @@ def gap_counts(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
 
     The first event of each user has a null gap.
     """
-    workspace_root(dedup.sparkSession)
-    sliced = slice_sessions(dedup, USER_SCOPE, cfg.gap_seconds, cfg.slice_seconds, materialize=True)
-    one = F.lit(1).cast("long").alias("events")
-    apart = sliced.seconds.where("_prev IS NOT NULL").select(
-        (F.col("timestamp") - F.col("_prev")).alias("gap"), one)
-    together = sliced.seconds.where("_events > 1").select(
-        F.lit(0).cast("long").alias("gap"), (F.col("_events") - 1).alias("events"))
-    heads = sliced.pieces.where("_piece = 1").select(F.col("_gap_before").alias("gap"), one)
-    return apart.unionByName(together).unionByName(heads).groupBy("gap").agg(F.sum("events").alias("events"))
+    return number_sessions(dedup, cfg.gap_seconds).groupBy(F.col("timediff").alias("gap")).agg(
+        F.count(F.lit(1)).alias("events"))
 
 
 def sessionize(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Per-user sessions with ``timediff``, ``is_new_session`` and a global id.
+    """Per-user sessions with ``timediff``, ``is_new_session`` and a global id, in order of user and time.
 
     ``timediff`` is the gap to the user's previous event (null on the first,
     not reset at session starts). ``session_id`` is the decimal text of a
-    dense counter 1..N over all sessions ordered by user id, then time: the
-    user's offset (sessions of all smaller user ids, from an exact radix
-    prefix sum) plus the user's own session number.
-    """
-    gap = cfg.gap_seconds
-    workspace_root(dedup.sparkSession)
-    sliced = slice_sessions(dedup, USER_SCOPE, gap, cfg.slice_seconds, materialize=True)
-    pieces = sliced.pieces
-
-    per_user = pieces.groupBy("user_id").agg(F.max("session_seq").alias("_sessions"))
-    offsets = exclusive_prefix_sum(per_user, "user_id", "_sessions", "_offset")
-
-    # What a second needs from its slice: how the slice's first piece joins
-    # the previous slice, and the global number of that piece's session.
-    heads = (
-        pieces.where(F.col("_piece") == 1)
-        .join(offsets.select("user_id", "_offset"), "user_id")
-        .select(
-            "user_id",
-            "_slice",
-            F.col("_gap_before").alias("_head_gap"),
-            F.col("_p_opens").alias("_head_opens"),
-            (F.col("_offset") + F.col("session_seq")).alias("_head_id"),
-        )
-    )
-    since = F.col("timestamp") - F.col("_prev")
-    first_in_slice = F.col("_prev").isNull()
-    return _on_events(dedup, sliced, heads).select(
-        *EVENT_COLUMNS,
-        F.when(~F.col("_leads"), F.lit(0)).when(first_in_slice, F.col("_head_gap")).otherwise(since)
-        .cast("long").alias("timediff"),
-        (F.col("_leads") & F.when(first_in_slice, F.col("_head_opens")).otherwise(since > gap))
-        .alias("is_new_session"),
-        (F.col("_head_id") + F.col("_piece") - 1).cast("string").alias("session_id"),
-    )
-
-
-def order_for_write(sessionized: DataFrame) -> DataFrame:
-    """Sort by user and time for the written session table.
-
-    The range partitioner samples the composite key, so one account's events
-    can still be spread over several output partitions.
+    dense counter 1..N over all sessions ordered by user id, then time.
     """
-    return sessionized.orderBy(
-        "user_id", "timestamp", "behavior_type", F.col("item_id").asc_nulls_first()
-    ).select(*SESSIONIZED_COLUMNS)
+    return number_sessions(dedup, cfg.gap_seconds).withColumn(
+        "session_id", F.col("session_number").cast("string")).select(*SESSIONIZED_COLUMNS)
 
 
 def session_stats(sessionized: DataFrame) -> DataFrame:
@@ -287,17 +165,10 @@ def session_stats(sessionized: DataFrame) -> DataFrame:
 
 
 def session_counts(dedup: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """The figures of :func:`session_stats` without numbering sessions.
-
-    Counts come straight from the slice pieces: each piece that opens a
-    session adds one session, so no ids, checkpoints or joins are needed.
-    """
-    sliced = slice_sessions(dedup, USER_SCOPE, cfg.gap_seconds, cfg.slice_seconds)
-    counts = sliced.pieces.agg(
-        F.coalesce(F.sum("_p_events"), F.lit(0)).cast("long").alias("total_rows"),
-        F.count_if(F.col("_p_opens")).alias("session_count"),
-    )
-    return _with_average(counts)
+    """The figures of :func:`session_stats`, from session summaries and without numbering sessions."""
+    return _with_average(session_summary(dedup, USER_SCOPE, cfg.gap_seconds).agg(
+        F.coalesce(F.sum("behavior_num"), F.lit(0)).cast("long").alias("total_rows"),
+        F.count(F.lit(1)).alias("session_count")))
 
 
 def _with_average(counts: DataFrame) -> DataFrame:

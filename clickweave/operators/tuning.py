@@ -57,7 +57,7 @@ def abnormal_threshold_sweep(dedup: DataFrame, durations=DURATION_CHOICES, event
     combos = [(d, m) for d in durations for m in events]
     out = None
     for scope_name, scope in (("behavior", BEHAVIOR_SCOPE), ("user", USER_SCOPE)):
-        sessions = session_summary(dedup, scope, cfg.abnormal_gap_seconds, cfg.slice_seconds)
+        sessions = session_summary(dedup, scope, cfg.abnormal_gap_seconds)
         per_user = sessions.groupBy("user_id").agg(*[
             F.bool_or((F.col("session_duration") > d) & (F.col("behavior_num") >= m))
             .alias(f"_f_{d}_{m}")

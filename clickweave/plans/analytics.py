@@ -19,7 +19,7 @@ DAY_SQL = "(DATE '1970-01-01' + CAST(floor((\"timestamp\" + 28800) / 86400) AS I
 
 def _user_sessions(spark, data_dir, counts=None):
     return sessions.session_summary(core.deduplicated(spark, data_dir), sessions.USER_SCOPE,
-                                    DEFAULT.gap_seconds, DEFAULT.slice_seconds, counts)
+                                    DEFAULT.gap_seconds, counts)
 
 
 # -- data quality -------------------------------------------------------------
@@ -258,8 +258,7 @@ def buyer_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user behaviour profile with first/last activity, days and sessions."""
     dedup_df = core.deduplicated(spark, data_dir)
-    user_sessions = sessions.session_summary(dedup_df, sessions.USER_SCOPE, DEFAULT.gap_seconds,
-                                             DEFAULT.slice_seconds)
+    user_sessions = sessions.session_summary(dedup_df, sessions.USER_SCOPE, DEFAULT.gap_seconds)
     return reports.user_activity_profile(dedup_df, user_sessions)
 
 

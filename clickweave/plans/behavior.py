@@ -59,7 +59,7 @@ def purchase_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the largest number of sessions open in the same second."""
     return load.peak_concurrent_sessions(sessions.session_summary(
-        core.deduplicated(spark, data_dir), sessions.USER_SCOPE, DEFAULT.gap_seconds, DEFAULT.slice_seconds))
+        core.deduplicated(spark, data_dir), sessions.USER_SCOPE, DEFAULT.gap_seconds))
 
 
 def session_patterns_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,7 +189,7 @@ def sessionized(spark: SparkSession, data_dir: str, cfg: JobConfig = DEFAULT) ->
 def sessionize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessionized events with global session ids, written ordered by user and time."""
     dedup_df = write_events(deduplicated(spark, data_dir), fresh_path(spark, "sessionize"))
-    ordered = sessions.order_for_write(sessions.sessionize(dedup_df, DEFAULT))
+    ordered = sessions.sessionize(dedup_df, DEFAULT)
     return write_events(ordered, fresh_path(spark, "sessionize")).select(
         *SESSIONIZED_COLUMNS)
 
@@ -296,7 +296,7 @@ def session_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_summary_user_scope_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions cut across all of a user's behaviours: start, end, events, duration."""
     return sessions.session_summary(deduplicated(spark, data_dir), sessions.USER_SCOPE,
-                                    DEFAULT.gap_seconds, DEFAULT.slice_seconds)
+                                    DEFAULT.gap_seconds)
 
 
 def abnormal_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:

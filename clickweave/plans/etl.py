@@ -29,9 +29,9 @@ from pyspark.sql import types as T
 
 from clickweave.config import DEFAULT, JobConfig
 from clickweave.operators import anomaly, cleaning, dedup, funnel, sessions
+from clickweave.operators.ordered import activity_pieces, join_pieces
 from clickweave.schema import EVENT_SCHEMA, SESSIONIZED_COLUMNS, SESSIONIZED_SCHEMA
 from clickweave.sources import files, sinks
-from clickweave.sources.tables import checkpoint
 
 STAGES = ("extract", "dedup", "sessions", "detect", "load")
 # Each stage's Spark jobs carry a job group, so that event logs tell stages apart.
@@ -77,6 +77,10 @@ class EtlLayout:
     def sessions(self) -> str:
         return self.path("sessions")
 
+    @property
+    def activity(self) -> str:
+        return self.path("activity")
+
     @property
     def abnormal_users(self) -> str:
         return self.path("abnormal_users")
@@ -177,7 +181,7 @@ def _read_events(spark: SparkSession, folder: str) -> DataFrame:
 def sessions_stage(spark: SparkSession, layout: EtlLayout, cfg: JobConfig = DEFAULT) -> dict:
     """Sessionize the dedup table; written ordered by user and time."""
     dedup_df = _read_events(spark, layout.dedup)
-    ordered = sessions.order_for_write(sessions.sessionize(dedup_df, cfg))
+    ordered = sessions.sessionize(dedup_df, cfg)
     seen = sinks.write_table(
         ordered, layout.sessions,
         observe={
@@ -197,18 +201,18 @@ def sessions_stage(spark: SparkSession, layout: EtlLayout, cfg: JobConfig = DEFA
 
 
 def detect_stage(spark: SparkSession, layout: EtlLayout, cfg: JobConfig = DEFAULT) -> dict:
-    """Funnel (CSV report) and abnormal users (table) from one pass over the dedup table.
+    """Funnel (CSV report) and abnormal users (table) from one pass over the session table.
 
-    The detection sessions are cut once; their per-slice pieces (checkpointed)
-    also carry how many events reach each funnel stage, so the user flags come
-    from the pieces instead of a second shuffle of all events.
+    That table is in order of user and time, so each task merges its events
+    into stretches of activity and no event is shuffled. The stretches
+    (stored) also carry how many events reach each funnel stage.
     """
-    dedup_df = _read_events(spark, layout.dedup)
+    events = _read_events(spark, layout.sessions)
     stage_counts = {f"_stage{i}": p for i, p in enumerate(funnel.stage_predicates())}
     scope = sessions.scope_columns(cfg.abnormal_scope)
-    sliced = sessions.slice_sessions(dedup_df, scope, cfg.abnormal_gap_seconds, cfg.slice_seconds,
-                                     counts=stage_counts)
-    pieces = checkpoint(sliced.pieces)
+    gap = cfg.abnormal_gap_seconds
+    sinks.write_table(activity_pieces(events, scope, gap, stage_counts), layout.activity)
+    pieces = spark.read.parquet(layout.activity)
 
     flags = pieces.groupBy("user_id").agg(
         *[(F.sum(name) > 0).alias(flag) for name, flag in zip(stage_counts, funnel.FLAG_COLUMNS)])
@@ -224,7 +228,7 @@ def detect_stage(spark: SparkSession, layout: EtlLayout, cfg: JobConfig = DEFAUL
     sinks.write_single_csv(report, layout.funnel_csv)
     files.mark_complete(spark, layout.funnel_csv)
 
-    summary = sessions.summarize_pieces(pieces, scope)
+    summary = join_pieces(pieces, scope, gap)
     found = anomaly.abnormal_users(anomaly.abnormal_sessions(summary, cfg))
     with _job_group(spark, "abnormal"):
         seen = sinks.write_table(found, layout.abnormal_users, observe={"abnormal_users": F.count(F.lit(1))})

@@ -192,7 +192,7 @@ def incremental_sessionize_job(spark: SparkSession, data_dir: str) -> DataFrame:
         # The event table was just written, so the first pass always cuts it anew.
         if added or attempt == "first":
             dedup_df = spark.read.parquet(events_table).select(*EVENT_COLUMNS)
-            versioned.write_next(sessions.order_for_write(sessions.sessionize(dedup_df)), sessions_root)
+            versioned.write_next(sessions.sessionize(dedup_df), sessions_root)
     return versioned.read_current(spark, sessions_root).select(*SESSIONIZED_COLUMNS)
 
 

@@ -12,8 +12,7 @@ from clickweave.sources.tables import checkpoint, read_table
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     dedup_df = core.deduplicated(spark, data_dir)
-    user_sessions = sessions.session_summary(dedup_df, sessions.USER_SCOPE, DEFAULT.gap_seconds,
-                                             DEFAULT.slice_seconds)
+    user_sessions = sessions.session_summary(dedup_df, sessions.USER_SCOPE, DEFAULT.gap_seconds)
     return learning.user_features(dedup_df, user_sessions)
 
 

@@ -82,7 +82,7 @@ def approx_distinct_items_per_category_job(spark: SparkSession, data_dir: str) -
 def approx_session_duration_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of session duration (quantile sketch)."""
     summary = sessions.session_summary(core.deduplicated(spark, data_dir), sessions.USER_SCOPE,
-                                       DEFAULT.gap_seconds, DEFAULT.slice_seconds)
+                                       DEFAULT.gap_seconds)
     return estimates.approx_duration_quantiles(summary)
 
 

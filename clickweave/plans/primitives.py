@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickweave.config import DEFAULT
 from clickweave.operators import cleaning, sessions
+from clickweave.operators.ordered import number_sessions
 from clickweave.plans import core
 from clickweave.schema import EVENT_COLUMNS
 from clickweave.sources import sinks
@@ -89,8 +90,7 @@ def event_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_seq_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deduplicated event with its session start flag and the user's session number."""
-    numbered = sessions.assign_sessions(core.deduplicated(spark, data_dir), sessions.USER_SCOPE,
-                                        DEFAULT.gap_seconds, DEFAULT.slice_seconds)
+    numbered = number_sessions(core.deduplicated(spark, data_dir), DEFAULT.gap_seconds)
     return numbered.select("user_id", "item_id", "behavior_type", "timestamp", "is_new_session",
                            F.col("session_seq").cast("long"))
 
@@ -98,7 +98,7 @@ def session_seq_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessionized events written sorted by user and time, read back in file order."""
     folder = fresh_path(spark, "sort_events")
-    ordered = sessions.order_for_write(sessions.sessionize(core.deduplicated(spark, data_dir)))
+    ordered = sessions.sessionize(core.deduplicated(spark, data_dir))
     ordered.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder).select(*EVENT_COLUMNS, "timediff", "is_new_session",
                                              "session_id")

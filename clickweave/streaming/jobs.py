@@ -328,7 +328,7 @@ def _update_sessions(events: DataFrame, batch_id: int, root: str, scope: tuple[s
     New events only extend or join sessions, so earlier messages are not read
     again. The sessions are written with the batch id and read back.
     """
-    new = sessions.session_summary(events, scope, DEFAULT.gap_seconds, DEFAULT.slice_seconds).select(
+    new = sessions.session_summary(events, scope, DEFAULT.gap_seconds).select(
         *scope, "session_start", "session_end", F.col("behavior_num").alias("events"))
     touched = events.select(*scope).distinct()
     stored = current_stream_sessions(events.sparkSession, root, scope, before=batch_id)

@@ -58,7 +58,7 @@ def add_events(before: DataFrame, events: DataFrame, scope: tuple[str, ...], gap
     joins an earlier one, is removed under its old start, and its end and
     events are null.
     """
-    added = sessions.session_summary(events, scope, gap, DEFAULT.slice_seconds).select(
+    added = sessions.session_summary(events, scope, gap).select(
         *scope, "session_start", "session_end", F.col("behavior_num").alias("events"), F.lit(False).alias("old"))
     known = before.where(~F.col("change").eqNullSafe("removed")).select(
         *scope, "session_start", "session_end", "events", F.lit(True).alias("old"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 from clickweave.operators import cleaning, dedup, sessions
+from clickweave.operators.ordered import activity_pieces
 from clickweave.plans import core
 from clickweave.sources.tables import read_log
 
@@ -29,16 +30,16 @@ def test_projection_prunes_columns(spark, sf001):
     assert "item_id" not in schema and "category_id" not in schema
 
 
-def test_sessionize_has_no_python_and_no_global_window(spark, sf001):
-    d = dedup.dedup_events(cleaning.clean_events(read_log(spark, sf001)))
-    plan = _plan(sessions.sessionize(d))
-    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
-    # Every window over events is partitioned by user and time slice; the
-    # only unpartitioned window is the radix top level (at most 65,536 rows).
-    specs = re.findall(r"Arguments: \[.*windowspecdefinition\((.*)", plan)
-    assert specs
-    unpartitioned = [s for s in specs if s.startswith("_d3") or s.startswith("specifiedwindowframe")]
-    assert len(unpartitioned) <= 1
+def test_session_passes_shuffle_events_once_and_use_no_window_over_them(spark, sf001):
+    d = read_log(spark, sf001)
+    pieces = activity_pieces(d.orderBy("user_id", "timestamp"), sessions.USER_SCOPE, 1800)
+    plan = _plan(pieces)
+    assert "windowspecdefinition" not in plan
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
+    numbered = _plan(sessions.sessionize(dedup.dedup_events(cleaning.clean_events(d))))
+    # Events come stored in order; only the small table of task edges moves.
+    assert "windowspecdefinition" not in numbered and "BroadcastHashJoin" in numbered
+    assert not re.findall(r"^\(\d+\) (Exchange|Sort)\b", numbered, re.M)
 
 
 def test_funnel_report_plan_is_jvm_only(spark, sf001):

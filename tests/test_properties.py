@@ -40,14 +40,12 @@ def test_dedup_is_idempotent(spark, sf001):
     assert once.exceptAll(twice).count() == 0
 
 
-def test_sessionize_ignores_partitioning_and_slice_width(spark):
+def test_sessionize_ignores_partitioning(spark):
     rows = random_log(1)
     base = dedup.dedup_events(spark.createDataFrame(rows, EVENT_SCHEMA))
     expected = _rows(sessions.sessionize(base))
-    for parts, width in ((1, 3600), (7, 60), (3, 86400 * 30)):
-        df = base.repartition(parts)
-        got = _rows(sessions.sessionize(df, DEFAULT.with_(slice_seconds=width)))
-        assert got == expected
+    for parts in (1, 7, 3):
+        assert _rows(sessions.sessionize(base.repartition(parts))) == expected
 
 
 def test_session_ids_are_dense(spark, sf001):
@@ -69,7 +67,7 @@ def test_behavior_scope_bots_are_subset_of_user_scope(spark, sf001):
 def test_session_summary_matches_brute_force(spark):
     rows = random_log(2)
     d = dedup.dedup_events(spark.createDataFrame(rows, EVENT_SCHEMA))
-    got = _rows(sessions.session_summary(d, sessions.BEHAVIOR_SCOPE, 1800, 600))
+    got = _rows(sessions.session_summary(d, sessions.BEHAVIOR_SCOPE, 1800))
     # Brute force in plain Python over the same deduplicated rows.
     events = sorted({(r.user_id, r.behavior_type, r.timestamp, r.item_id) for r in d.collect()},
                     key=lambda e: (e[0], e[1], e[2], e[3] is not None, e[3] or 0))
