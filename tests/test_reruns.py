@@ -55,6 +55,14 @@ def test_carriage_return_after_a_number_is_malformed(spark):
     assert [r["is_malformed"] for r in parse_lines(lines).orderBy("line_no").collect()] == [True, True, False]
 
 
+def test_lines_are_split_once(spark):
+    """However many parsed columns a job uses."""
+    lines = spark.createDataFrame([("f", 1, "1,2,3,pv,4")], "file_name string, line_no long, line string")
+    parsed = parse_lines(lines).where("user_id > 0 AND behavior_type = 'pv'")
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and parsed.count() == 1
+
+
 def test_stages_name_their_spark_jobs(spark, sf0001):
     root = os.path.join(tempfile.mkdtemp(prefix="clickweave-groups-"), "run")
     tracker = spark.sparkContext.statusTracker()
