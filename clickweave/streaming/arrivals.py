@@ -29,6 +29,8 @@ from clickweave.schema import STREAM_SCHEMA
 
 # Messages arriving more than this many seconds after their event are late.
 LATE_AFTER_SECONDS = 7200
+# A micro-batch takes landed files up to this size together.
+BATCH_BYTES = 256 * 1024 * 1024
 MESSAGE_SCHEMA = (
     "seq_no bigint, arrival_ts timestamp, collector string, user_id bigint, item_id bigint, "
     "category_id bigint, behavior_type string, timestamp bigint"
@@ -36,16 +38,17 @@ MESSAGE_SCHEMA = (
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str = "behavior_stream",
-                  files_per_batch: int = 1, pattern: str | None = None) -> DataFrame:
+                  batch_bytes: int = BATCH_BYTES, pattern: str | None = None) -> DataFrame:
     """The arrival files under ``folder`` as a stream, with the fixed schema.
 
     The table is one Parquet file or a folder of them. Files are picked up as
-    they land, ``files_per_batch`` per micro-batch. ``pattern`` names other
-    files under ``folder``.
+    they land, about ``batch_bytes`` of them per micro-batch: every batch looks
+    at what earlier ones stored, so their number must not follow that of the
+    files. ``pattern`` names other files under ``folder``.
     """
     return (
         spark.readStream.schema(STREAM_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(os.path.join(folder, pattern or f"{table}.parquet*"))
     )
 

@@ -54,6 +54,15 @@ def test_folder_table_gives_the_same_messages(spark, sf0001):
     assert got.count() == expected.count() > 0 and got.exceptAll(expected).count() == 0
 
 
+def test_files_that_landed_together_make_one_batch(spark, sf0001):
+    landing = tempfile.mkdtemp(prefix="clickweave-arrivals-")
+    root = tempfile.mkdtemp(prefix="clickweave-stream-")
+    for i, piece in enumerate(_split_stream(sf0001, 3)):
+        pq.write_table(piece, os.path.join(landing, f"part-{i}.parquet"))
+    ingest(spark, landing, root, pattern="part-*.parquet")
+    assert [f for f in os.listdir(os.path.join(root, "messages")) if f.startswith("batch_id")] == ["batch_id=0"]
+
+
 def test_session_that_grows_backwards_keeps_its_one_alert(spark):
     """Made-up messages: a long session, then an event just before its start."""
     landing = tempfile.mkdtemp(prefix="clickweave-arrivals-")
