@@ -71,10 +71,15 @@ def store_new(batch: DataFrame, batch_id: int, table: str, keys: list[str], seco
                .select(*[F.col(k).alias(f"_{k}") for k in keys]))
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     part = batch_folder(table, batch_id)
-    copies.join(earlier, same, "left_anti").write.mode("overwrite").partitionBy("day").parquet(part)
+    write_days(copies.join(earlier, same, "left_anti"), part)
     return spark.read.schema(schema).parquet(part)
 
 
+def write_days(df: DataFrame, folder: str) -> None:
+    """Write ``df`` by its ``day``, with few files per day, which later batches have to list."""
+    df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
+
+
 def new_messages(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """The batch's messages that no earlier batch had, one row per ``seq_no``."""
     return store_new(batch, batch_id, os.path.join(root, "messages"), ["seq_no"], F.unix_seconds("arrival_ts"),

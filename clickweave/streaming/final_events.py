@@ -90,7 +90,7 @@ def run_final_events(spark: SparkSession, folder: str, root: str, pattern: str |
 
         # A known event may still arrive with a smaller category, so all messages are kept.
         valid = batch.where(A.valid_message()).withColumn("day", F.floor(F.col("timestamp") / 86400).cast("int"))
-        valid.write.mode("overwrite").partitionBy("day").parquet(A.batch_folder(arrived, batch_id))
+        A.write_days(valid, A.batch_folder(arrived, batch_id))
         stored = session.read.schema(ARRIVED).parquet(arrived).where(F.col("batch_id") <= batch_id)
         own = {r["day"] for r in stored.where(F.col("batch_id") == batch_id).select("day").distinct().collect()}
         first_seen = stored.where(F.col("day").isin(sorted(own))).groupBy(*KEY_COLUMNS).agg(
@@ -110,8 +110,8 @@ def run_final_events(spark: SparkSession, folder: str, root: str, pattern: str |
         days = sorted(own | {r["day"] for r in moved.distinct().collect()})
 
         events = dedup_events(stored.where(F.col("day").isin(days))).join(users, "user_id", "left_anti")
-        (_with_sessions(events, current).withColumn("day", F.floor(F.col("timestamp") / 86400).cast("int"))
-         .write.mode("overwrite").partitionBy("day").parquet(A.batch_folder(os.path.join(root, "final"), batch_id)))
+        A.write_days(_with_sessions(events, current).withColumn("day", F.floor(F.col("timestamp") / 86400).cast("int")),
+                     A.batch_folder(os.path.join(root, "final"), batch_id))
         files.write_text(session, _state(root, batch_id), json.dumps(
             {**state, "last": batch_id, **{str(day): batch_id for day in days}}))
 

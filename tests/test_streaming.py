@@ -4,6 +4,7 @@ final tables as one uninterrupted run, with redeliveries dropped."""
 from __future__ import annotations
 
 import datetime
+import glob
 import os
 import tempfile
 
@@ -61,6 +62,8 @@ def test_files_that_landed_together_make_one_batch(spark, sf0001):
         pq.write_table(piece, os.path.join(landing, f"part-{i}.parquet"))
     ingest(spark, landing, root, pattern="part-*.parquet")
     assert [f for f in os.listdir(os.path.join(root, "messages")) if f.startswith("batch_id")] == ["batch_id=0"]
+    for day in glob.glob(os.path.join(root, "messages", "batch_id=0", "day=*")):
+        assert len(glob.glob(os.path.join(day, "*.parquet"))) == 1
 
 
 def test_session_that_grows_backwards_keeps_its_one_alert(spark):
