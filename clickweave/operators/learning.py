@@ -16,14 +16,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.config import DEFAULT, JobConfig
 from clickweave.functions.expressions import business_day, business_hour
 from clickweave.operators.prefix import exclusive_prefix_sum
-from clickweave.sources.tables import output_path
+from clickweave.sources.tables import checkpoint, output_path
 
 BEHAVIOR_COUNTS = ("pv", "fav", "cart", "buy")
 
@@ -196,6 +196,49 @@ def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
     return exclusive_prefix_sum(keys, col, "_one", out).select(col, F.col(out).cast("int"))
 
 
+# So many of the items with the longest factors are scored for every user.
+FIRST_SCORED = 20_000
+
+
+def best_items(model: ALSModel, k: int, first: int = FIRST_SCORED) -> DataFrame:
+    """The ``k`` best items of every user, as ``recommendForAllUsers`` gives them.
+
+    No score exceeds the product of the two factors' lengths. So when a user's
+    ``k`` best among the ``first`` longest items reach that bound for the next
+    one, no other item can do better. Only for the other users all are scored.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    longest = model.itemFactors.select("id", "features", length.alias("length")).orderBy(
+        F.desc("length"), "id").limit(first + 1).collect()
+    if len(longest) <= max(first, k):
+        return model.recommendForAllUsers(k)
+    bound = longest.pop()["length"]
+    ids, factors = [r["id"] for r in longest], [r["features"] for r in longest]
+    shared = model.itemFactors.sparkSession.sparkContext.broadcast((ids, factors))
+
+    def score(frames):
+        import numpy as np
+        import pandas as pd
+
+        item, items = np.array(shared.value[0]), np.array(shared.value[1], "float32").T
+        for frame in frames:
+            for at in range(0, len(frame), 256):
+                part = frame.iloc[at:at + 256]
+                users = np.array(part["features"].tolist(), "float32")
+                scores = users @ items
+                best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                rating = np.take_along_axis(scores, best, 1)
+                order = np.argsort(-rating, axis=1, kind="stable")
+                rating = np.take_along_axis(rating, order, 1)
+                yield pd.DataFrame({
+                    "u": part["id"].to_numpy(), "i": list(item[np.take_along_axis(best, order, 1)]),
+                    "rating": list(rating), "sure": rating[:, -1] >= np.linalg.norm(users, axis=1) * bound})
+
+    scored = checkpoint(model.userFactors.mapInPandas(score, "u int, i array<int>, rating array<float>, sure boolean"))
+    return scored.where("sure").select("u", F.arrays_zip("i", "rating").alias("recommendations")).unionByName(
+        model.recommendForUserSubset(scored.where("NOT sure").select("u"), k))
+
+
 def recommend_items(valid: DataFrame, k: int = 10, rank: int = 16, seed: int = 11) -> DataFrame:
     """Top ``k`` items per user from implicit-feedback ALS.
 
@@ -212,7 +255,7 @@ def recommend_items(valid: DataFrame, k: int = 10, rank: int = 16, seed: int = 1
               maxIter=10, regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop",
               nonnegative=True)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k).select("u", F.posexplode("recommendations").alias("pos", "r"))
+    recs = best_items(model, k).select("u", F.posexplode("recommendations").alias("pos", "r"))
     return (
         recs.join(users, "u").join(items, F.col("r.i") == items["i"])
         .select("user_id", "item_id", (F.col("pos") + 1).cast("int").alias("rank"),

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from clickweave.operators import learning
@@ -30,6 +34,24 @@ def test_recommendations_stay_in_community(spark):
         assert (top.item_id < 200) == (user <= 20)
 
 
+def test_best_items_equal_scoring_all(spark):
+    rnd = random.Random(5)
+    rows = [(u, min(int(rnd.paretovariate(0.7)), 400), rnd.random()) for u in range(60) for _ in range(20)]
+    ratings = spark.createDataFrame(rows, "u int, i int, strength double").groupBy("u", "i").agg(
+        F.sum("strength").alias("strength"))
+    model = ALS(userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=4, seed=1,
+                nonnegative=True).fit(ratings)
+
+    def scores(recs):
+        return {r["u"]: [x["rating"] for x in r["recommendations"]] for r in recs.collect()}
+
+    expected = scores(model.recommendForAllUsers(5))
+    for first in (8, 40):
+        got = scores(learning.best_items(model, 5, first))
+        assert got.keys() == expected.keys()
+        assert all(got[u] == pytest.approx(expected[u], abs=1e-5) for u in got)
+
+
 def test_dense_ids_are_exact(spark):
     df = spark.createDataFrame([(5,), (2**40,), (-3,), (5,)], "k bigint")
     got = {r.k: r.i for r in learning.dense_ids(df, "k", "i").collect()}
