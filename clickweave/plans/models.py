@@ -11,9 +11,10 @@ from clickweave.sources.tables import checkpoint, read_table
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user, stored, since fitting and scoring read it several times."""
     dedup_df = core.deduplicated(spark, data_dir)
     user_sessions = sessions.session_summary(dedup_df, sessions.USER_SCOPE, DEFAULT.gap_seconds)
-    return learning.user_features(dedup_df, user_sessions)
+    return checkpoint(learning.user_features(dedup_df, user_sessions))
 
 
 def user_segments_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:

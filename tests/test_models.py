@@ -52,6 +52,10 @@ def test_best_items_equal_scoring_all(spark):
         assert all(got[u] == pytest.approx(expected[u], abs=1e-5) for u in got)
 
 
+def test_features_are_stored_before_models_read_them(spark, sf0001):
+    assert models._features(spark, sf0001).inputFiles() == []
+
+
 def test_dense_ids_are_exact(spark):
     df = spark.createDataFrame([(5,), (2**40,), (-3,), (5,)], "k bigint")
     got = {r.k: r.i for r in learning.dense_ids(df, "k", "i").collect()}
