@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweave.config import DEFAULT
 from clickweave.operators import learning, sessions
 from clickweave.plans import core
-from clickweave.sources.tables import checkpoint, read_table
+from clickweave.sources.tables import checkpoint, fresh_path, read_table
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user, stored, since fitting and scoring read it several times."""
     dedup_df = core.deduplicated(spark, data_dir)
     user_sessions = sessions.session_summary(dedup_df, sessions.USER_SCOPE, DEFAULT.gap_seconds)
-    return checkpoint(learning.user_features(dedup_df, user_sessions))
+    features = learning.user_features(dedup_df, user_sessions)
+    path = fresh_path(spark, "user_features")
+    features.write.parquet(path)
+    return spark.read.schema(features.schema).parquet(path)
 
 
 def user_segments_kmeans_job(spark: SparkSession, data_dir: str) -> DataFrame:
