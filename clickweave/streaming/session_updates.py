@@ -1,15 +1,20 @@
 """Sessions as a table that changes with every batch of events, and the changes themselves.
 
-A step takes the sessions so far and new events, and gives one table with both
-results: all sessions as they are now, those that are gone, and what changed.
-One shuffle on the user does it, and the next step reads the table of this one.
+:func:`add_events` takes the sessions so far and new events, and gives one table
+with both results: all sessions as they are now, those that are gone, and what
+changed. One shuffle on the user does it, and the next step reads this table.
+
+:func:`changes_by_date` gives the changes of many dates at once. Messages far
+apart in time never meet in a session, so a date only has to be compared with
+the one before where both have messages of the same stretch of activity. All
+other sessions are not touched, however many dates follow.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.config import DEFAULT
@@ -74,38 +79,88 @@ def add_events(before: DataFrame, events: DataFrame, scope: tuple[str, ...], gap
     return merged.select(*scope, F.explode(F.concat(F.array(now), gone)).alias("s")).select(*scope, "s.*")
 
 
+CHANGES = step_schema(sessions.USER_SCOPE) + ", day int"
+
+
+def changes_by_date(before: DataFrame | None, events: DataFrame, first: int, gap: int = DEFAULT.gap_seconds) -> DataFrame:
+    """What each ``day`` of ``events`` creates, changes or removes among the users' sessions.
+
+    ``before`` has the sessions as they were before the day ``first``.
+    """
+    pieces = sessions.session_summary(events, ("user_id", "day"), gap).select(
+        "user_id", "day", "session_start", "session_end", F.col("behavior_num").alias("events"))
+    if before is not None:
+        pieces = pieces.unionByName(before.select(
+            "user_id", F.lit(first - 1).alias("day"), "session_start", "session_end", "events"))
+
+    # Stretches are the sessions that all days give together. A user has few, as in merge_sessions.
+    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stretch = Window.partitionBy("user_id", "stretch")
+    as_of = (
+        pieces.withColumn("opens", F.when(F.col("session_start") - until <= gap, 0).otherwise(1))
+        .withColumn("stretch", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("days", F.array_sort(F.collect_set("day").over(stretch)))
+        .where(F.element_at("days", -1) >= first)
+        .withColumn("nth", F.explode(F.sequence(F.array_position("days", F.col("day")).cast("int"), F.size("days"))))
+    )
+    states = merge_sessions(as_of, ("user_id", "stretch", "nth"), gap, days=F.first("days"))
+
+    same_start = Window.partitionBy("user_id", "stretch", "session_start").orderBy("nth")
+    earlier = F.lag(F.struct("nth", "session_end", "events")).over(same_start)
+    stays = F.lead("nth").over(same_start).eqNullSafe(F.col("nth") + 1)
+    now = F.struct(
+        F.element_at("days", F.col("nth")).alias("day"), F.col("session_end"), F.col("events"),
+        F.when(~F.col("earlier.nth").eqNullSafe(F.col("nth") - 1), "new")
+        .when((F.col("earlier.session_end") != F.col("session_end")) | (F.col("earlier.events") != F.col("events")),
+              "changed").alias("change"))
+    gone = F.struct(
+        F.get("days", F.col("nth")).alias("day"), F.lit(None).cast("bigint").alias("session_end"),
+        F.lit(None).cast("bigint").alias("events"),
+        F.when(~F.col("stays") & (F.col("nth") < F.size("days")), "removed").alias("change"))
+    return (states.withColumn("earlier", earlier).withColumn("stays", stays)
+            .select("user_id", "session_start", F.inline(F.array(now, gone)))
+            .where(F.col("change").isNotNull() & (F.col("day") >= first))
+            .select("user_id", "session_start", "session_end", "events", "change", "day"))
+
+
+def _sessions_before(spark: SparkSession, changes: str, first: int) -> DataFrame | None:
+    """The sessions as the changes of all days before ``first`` leave them."""
+    if not files.exists(spark, changes):
+        return None
+    last = F.max_by(F.struct("session_end", "events"), "day").alias("last")
+    return (spark.read.schema(CHANGES).parquet(changes).where(F.col("day") < first)
+            .groupBy("user_id", "session_start").agg(last)
+            .select("user_id", "session_start", "last.*").where("session_end IS NOT NULL"))
+
+
 def run_session_updates(spark: SparkSession, folder: str, root: str, pattern: str | None = None) -> None:
-    """Process the arrivals landed so far under ``folder``, one arrival date (UTC) after another.
+    """Process the arrivals landed so far under ``folder``, by arrival date (UTC).
 
     Restartable on ``root``. When messages of an earlier date land later, that
     date and those after it are done again.
     """
-    scope = sessions.USER_SCOPE
-    steps, messages = os.path.join(root, "steps"), os.path.join(root, "messages")
+    changes, messages = os.path.join(root, "changes"), os.path.join(root, "messages")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        A.new_messages(batch, batch_id, root)
+        new = A.new_messages(batch, batch_id, root)
+        first = new.agg(F.floor(F.min(F.unix_seconds("arrival_ts")) / 86400).cast("int").alias("day")).first()["day"]
+        if first is None:
+            return
         stored = A.read_parts(session, messages, A.MESSAGE_SCHEMA + ", batch_id bigint, day int", keep_batch_id=True)
-        # One row per date with messages, of this batch and of all.
-        own, dates = (sorted(r["day"] for r in df.select("day").distinct().collect())
-                      for df in (stored.where(F.col("batch_id") == batch_id), stored))
-        for date in [d for d in dates if own and d >= own[0]]:
-            last = max((d for d in dates if d < date), default=None)
-            before = (no_sessions(session, scope) if last is None
-                      else session.read.schema(step_schema(scope)).parquet(f"{steps}/day={last}"))
-            events = stored.where((F.col("day") == date) & A.valid_message())
-            add_events(before, events, scope).write.mode("overwrite").parquet(f"{steps}/day={date}")
+        events = stored.where((F.col("day") >= first) & A.valid_message())
+        # A day with valid messages always changes a session, so every day that is done again is replaced.
+        (changes_by_date(_sessions_before(session, changes, first), events, first)
+         .hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(changes))
 
     A.run_until_caught_up(A.read_arrivals(spark, folder, pattern=pattern), write, os.path.join(root, "_checkpoint"))
 
 
 def read_updates(spark: SparkSession, root: str) -> DataFrame:
     """The sessions that each arrival date created, changed or removed."""
-    steps = os.path.join(root, "steps")
-    schema = step_schema(sessions.USER_SCOPE) + ", day int"
-    stored = spark.read.schema(schema).parquet(steps) if files.exists(spark, steps) else spark.createDataFrame([], schema)
-    return stored.where("change IS NOT NULL").select(
+    return A.read_parts(spark, os.path.join(root, "changes"), CHANGES).select(
         F.date_from_unix_date("day").alias("batch_date"), "user_id", "session_start", "session_end", "events", "change")
 
 

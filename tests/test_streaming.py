@@ -158,3 +158,20 @@ def test_events_of_a_user_who_turns_abnormal_are_withdrawn(spark):
         final_events.run_final_events(spark, landing, root, pattern="part-*.parquet/*.parquet")
         users = {r["user_id"] for r in final_events.read_final_events(spark, root).collect()}
         assert users == [{7}, {7, 8}, {8}][n]
+
+
+def test_sessions_of_earlier_dates_are_not_written_again(spark):
+    """Made-up messages: a user a day, and on the last day one that extends the first user's session."""
+    landing = tempfile.mkdtemp(prefix="clickweave-arrivals-")
+    root = tempfile.mkdtemp(prefix="clickweave-updates-")
+    start = 1511000000
+    rows = [(n, datetime.datetime(2017, 11, 20 + n, 12), "c", user, 1, 1, "pv", start + n)
+            for n, user in enumerate([1, 2, 3, 4, 1])]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "part-0.parquet"))
+    session_updates.run_session_updates(spark, landing, root, pattern="part-*.parquet/*.parquet")
+    stored = [f for f in glob.glob(os.path.join(root, "**", "*.parquet"), recursive=True)
+              if os.path.isfile(f) and "/messages/" not in f]
+    assert sum(pq.ParquetFile(f).metadata.num_rows for f in stored) == 5
+    assert sorted((r["batch_date"].day, r["user_id"], r["events"], r["change"])
+                  for r in session_updates.read_updates(spark, root).collect()) == [
+        (20, 1, 1, "new"), (21, 2, 1, "new"), (22, 3, 1, "new"), (23, 4, 1, "new"), (24, 1, 2, "changed")]
