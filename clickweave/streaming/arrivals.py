@@ -65,16 +65,25 @@ def store_new(batch: DataFrame, batch_id: int, table: str, keys: list[str], seco
     spark = batch.sparkSession
     copies = batch.dropDuplicates(keys).withColumn("day", F.floor(seconds / 86400).cast("int"))
     # There are at most as many days as the calendar has.
-    days = [r["day"] for r in copies.select("day").distinct().collect()]
+    days = [r["day"] for r in batch.select(F.floor(seconds / 86400).cast("int").alias("day")).distinct().collect()]
     earlier = (read_parts(spark, table, f"{schema}, batch_id bigint, day int", keep_batch_id=True)
                .where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
                .select(*[F.col(k).alias(f"_{k}") for k in keys]))
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     part = batch_folder(table, batch_id)
-    write_days(copies.join(earlier, same, "left_anti"), part)
+    write_days(without_earlier(copies, earlier, keys), part)
     return spark.read.schema(schema).parquet(part)
 
 
+def without_earlier(rows: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose ``keys`` are not in ``earlier``, where they are named with a leading underscore.
+
+    Earlier rows grow with the stream, so both sides are sorted and none is
+    collected for a broadcast, however small its files look.
+    """
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return rows.join(earlier.hint("merge"), same, "left_anti")
+
+
 def write_days(df: DataFrame, folder: str) -> None:
     """Write ``df`` by its ``day``, with few files per day, which later batches have to list."""
     df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(folder)

@@ -175,3 +175,11 @@ def test_sessions_of_earlier_dates_are_not_written_again(spark):
     assert sorted((r["batch_date"].day, r["user_id"], r["events"], r["change"])
                   for r in session_updates.read_updates(spark, root).collect()) == [
         (20, 1, 1, "new"), (21, 2, 1, "new"), (22, 3, 1, "new"), (23, 4, 1, "new"), (24, 1, 2, "changed")]
+
+
+def test_earlier_messages_are_not_broadcast(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="clickweave-earlier-"), "t")
+    spark.range(100).selectExpr("id AS _seq_no").write.parquet(folder)
+    new = A.without_earlier(spark.range(90, 110).toDF("seq_no"), spark.read.parquet(folder), ["seq_no"])
+    assert sorted(r["seq_no"] for r in new.collect()) == list(range(100, 110))
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
