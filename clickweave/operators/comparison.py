@@ -31,10 +31,17 @@ def differing_rows(matched: DataFrame) -> DataFrame:
             .select("run", *KEY_COLUMNS, "row.*"))
 
 
-def daily_differences(matched: DataFrame) -> DataFrame:
-    """Per day: rows of each table, rows only in one of them, and rows that changed."""
-    first, second = F.col("first").isNotNull(), F.col("second").isNotNull()
-    return matched.groupBy(business_day("timestamp").alias("day")).agg(
-        F.count_if(first).alias("first_rows"), F.count_if(second).alias("second_rows"),
-        F.count_if(first & ~second).alias("only_first"), F.count_if(second & ~first).alias("only_second"),
-        F.count_if(first & second & (F.col("first") != F.col("second"))).alias("changed"))
+def daily_differences(first: DataFrame, second: DataFrame, differing: DataFrame) -> DataFrame:
+    """Per day: rows of each table, rows only in one of them, and rows that changed.
+
+    ``differing`` has the rows of :func:`differing_rows`, so that all the others
+    are only counted where they are read and need no second match.
+    """
+    day = business_day("timestamp").alias("day")
+    rows = first.select(day, F.lit(1).alias("run")).unionByName(second.select(day, F.lit(2).alias("run")))
+    counts = rows.groupBy("day").agg(
+        F.count_if(F.col("run") == 1).alias("first_rows"), F.count_if(F.col("run") == 2).alias("second_rows"))
+    runs = differing.groupBy(*KEY_COLUMNS).agg(F.sum("run").alias("runs")).groupBy(day).agg(
+        *[F.count_if(F.col("runs") == n).alias(name)
+          for n, name in ((1, "only_first"), (2, "only_second"), (3, "changed"))])
+    return counts.join(runs, "day", "left").na.fill(0, ["only_first", "only_second", "changed"])

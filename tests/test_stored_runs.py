@@ -89,3 +89,18 @@ def test_users_of_any_range_are_close_to_the_exact_number(spark, sf001):
     got = {(r[0], r[1]): r[2] for r in behavior.users_in_any_range_job(spark, sf001).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_differing_rows_are_enough_for_the_days(spark):
+    """Made-up events: one only in each table, one changed, one equal with a null item, and a day without differences."""
+    from clickweave.operators.comparison import daily_differences, differing_rows, matched_events
+
+    columns = "user_id bigint, item_id bigint, category_id bigint, behavior_type string, timestamp bigint, " \
+              "timediff bigint, is_new_session boolean"
+    day = 1511020800
+    same = [(1, None, 5, "pv", day, None, True), (1, 2, 5, "pv", day + 86400, 86400, True)]
+    first = spark.createDataFrame([*same, (2, 1, 5, "pv", day, None, True), (3, 1, 5, "pv", day, 7, True)], columns)
+    second = spark.createDataFrame([*same, (2, 1, 5, "pv", day, None, False), (4, 1, 5, "pv", day, 7, True)], columns)
+    differing = differing_rows(matched_events(first, second))
+    got = daily_differences(first, second, differing).orderBy("day").collect()
+    assert [tuple(r)[1:] for r in got] == [(3, 3, 1, 1, 1), (1, 1, 0, 0, 0)]
