@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.schema import EVENT_COLUMNS
-from clickweave.sources.tables import checkpoint
+from clickweave.sources.tables import workspace_root
 
 EVENT_ORDER = ("user_id", "timestamp", "behavior_type", "item_id")
 TASK_EDGES = "_task int, _user bigint, _before bigint, _user_before bigint, _since bigint, _opens boolean"
@@ -94,8 +94,10 @@ def number_sessions(dedup: DataFrame, gap: int) -> DataFrame:
     """
     ordered = dedup.select(*EVENT_COLUMNS).orderBy(*EVENT_ORDER)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ordered.schema)
-    numbered = checkpoint(ordered.mapInArrow(
-        _numbering(gap), schema + ", _task int, _since bigint, _opens boolean, _opened bigint, _nth bigint"))
+    workspace_root(dedup.sparkSession)
+    # The checkpoint runs the pass once, straight into shared storage; caching the events as well would only cost time.
+    numbered = ordered.mapInArrow(
+        _numbering(gap), schema + ", _task int, _since bigint, _opens boolean, _opened bigint, _nth bigint").checkpoint()
     edges = _task_edges(numbered, gap).select(
         "_task", "_user", "_before", "_user_before",
         F.col("_since").alias("_head_since"), F.col("_opens").alias("_head_opens"))

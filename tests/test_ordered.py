@@ -51,6 +51,14 @@ def test_numbers_equal_a_plain_pass_and_come_in_order(spark, small_pieces, users
     assert [tuple(r) for r in got.collect()] == _numbered(rows)
 
 
+def test_numbering_stores_events_once(spark, monkeypatch):
+    events = spark.createDataFrame(_log(3, [1, 2]), EVENT_SCHEMA)
+    cached = []
+    monkeypatch.setattr(type(events), "persist", lambda df, *_: cached.append(df) or df)
+    assert number_sessions(events, GAP).count() == events.count()
+    assert not cached
+
+
 def test_no_events_give_no_sessions(spark):
     none = spark.createDataFrame([], EVENT_SCHEMA)
     assert number_sessions(none, GAP).collect() == []
